@@ -124,3 +124,72 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables that state what the lenient jobs return.
+
+# Unicode White_Space characters, as an RE2 class body.
+_UNICODE_SPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+LINE_TOKENS_SQL = rf"""
+SELECT file_name, line_no, line, regexp_extract_all(line, '[^{_UNICODE_SPACE}]+') AS tok FROM link_lines
+"""
+
+EDGES_SQL = rf"""
+SELECT file_name, line_no, tok[1] AS src, tok[2] AS dst FROM ({LINE_TOKENS_SQL}) WHERE len(tok) >= 2
+"""
+
+DISTINCT_EDGES_SQL = f"SELECT DISTINCT src, dst FROM ({EDGES_SQL})"
+
+ADJACENCY_SQL = f"""
+SELECT src, list(dst ORDER BY dst) AS neighbors, count(*) AS out_degree FROM ({DISTINCT_EDGES_SQL}) GROUP BY src
+"""
+
+RANK_INIT_SQL = f"SELECT DISTINCT src AS node, 1.0::DOUBLE AS rank FROM ({EDGES_SQL})"
+
+LINK_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, CASE WHEN len(tok) = 0 THEN 'empty' ELSE 'one_field' END AS reason
+FROM ({LINE_TOKENS_SQL}) WHERE len(tok) < 2
+"""
+
+LINK_PROFILE_SQL = f"""
+WITH d AS ({DISTINCT_EDGES_SQL}),
+nodes AS (SELECT node, max(o) AS o, max(i) AS i FROM
+          (SELECT src AS node, 1 AS o, 0 AS i FROM d UNION ALL SELECT dst, 0, 1 FROM d) GROUP BY node)
+SELECT (SELECT count(*) FROM link_lines) AS lines,
+       (SELECT count(*) FROM ({EDGES_SQL})) AS edges,
+       (SELECT count(*) FROM d) AS distinct_edges,
+       (SELECT count(*) FROM nodes) AS nodes,
+       (SELECT count(*) FROM nodes WHERE o = 1) AS sources,
+       (SELECT count(*) FROM nodes WHERE o = 0) AS dead_ends,
+       (SELECT count(*) FROM nodes WHERE i = 0) AS no_incoming,
+       (SELECT count(*) FROM d WHERE src = dst) AS self_loops
+"""
+
+
+def _pagerank_rounds_sql(rounds: int) -> str:
+    ctes = [
+        f"e AS ({DISTINCT_EDGES_SQL})",
+        "deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)",
+        "r0 AS (SELECT src AS node, 1.0::DOUBLE AS rank FROM deg)",
+    ]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"r{k} AS (SELECT e.dst AS node, 0.15 + 0.85 * sum(p.rank / deg.d) AS rank "
+            f"FROM r{k - 1} p JOIN deg ON p.node = deg.src JOIN e ON e.src = p.node GROUP BY e.dst)"
+        )
+    return "WITH " + ",\n".join(ctes)
+
+
+PAGERANK_SQL = _pagerank_rounds_sql(10) + "\nSELECT node, rank FROM r10"
+
+PAGERANK_TRACE_SQL = _pagerank_rounds_sql(10) + "\n" + "\nUNION ALL ".join(
+    f"SELECT {k} AS iteration, node, rank FROM r{k}" for k in range(1, 11)
+)
+
+PAGERANK_TOP_SQL = (
+    _pagerank_rounds_sql(10)
+    + "\nSELECT CAST(row_number() OVER (ORDER BY rank DESC, node) AS INTEGER) AS position, node, rank "
+    + "FROM r10 ORDER BY rank DESC, node LIMIT 100"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
+from tessera.plans import sql_text as q
 from tessera.session import join_path
 from tessera.sources import fs
 from tessera.sources.tables import read_table
@@ -187,3 +188,82 @@ class RatingsTable:
 def ratings_upsert_job(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
     """Merge every not-yet-merged ratings file into the table kept at ``table_root``."""
     return RatingsTable(spark, table_root).merge(read_raw(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables that state what the jobs above return.
+
+PREPARED_SQL = f"""
+SELECT {q.lenient_int('userId')} AS userId, {q.lenient_int('movieId')} AS movieId,
+       {q.decimal_float('rating')} AS rating
+FROM ratings_raw
+"""
+
+_CHECKED_SQL = f"""
+SELECT *, CASE WHEN u IS NULL THEN 'bad_user' WHEN m IS NULL THEN 'bad_movie'
+               WHEN r IS NULL THEN 'bad_rating' WHEN r < 0.5 OR r > 5.0 THEN 'rating_out_of_range'
+               WHEN s IS NULL OR s > 9223372036854 THEN 'bad_timestamp' END AS reason
+FROM (SELECT source_file, userId, movieId, rating, timestamp,
+             {q.lenient_int('userId')} AS u, {q.lenient_int('movieId')} AS m,
+             {q.decimal_float('rating')} AS r, {q.digit_run('timestamp')} AS s
+      FROM ratings_raw)
+"""
+
+QUARANTINE_SQL = f"""
+SELECT source_file, userId, movieId, rating, timestamp, reason FROM ({_CHECKED_SQL}) WHERE reason IS NOT NULL
+"""
+
+LATEST_SQL = f"""
+SELECT userId, movieId, rating, rated_at FROM (
+  SELECT u AS userId, m AS movieId, r AS rating, to_timestamp(s) AS rated_at,
+         row_number() OVER (PARTITION BY u, m ORDER BY s DESC, r DESC) AS rn
+  FROM ({_CHECKED_SQL}) WHERE reason IS NULL)
+WHERE rn = 1
+"""
+
+CATALOG_SQL = f"""
+SELECT movieId, title, genres FROM (
+  SELECT {q.lenient_int('movieId')} AS movieId, title, genres,
+         row_number() OVER (PARTITION BY {q.lenient_int('movieId')}
+                            ORDER BY title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+  FROM movie_catalog)
+WHERE rn = 1 AND movieId IS NOT NULL
+"""
+
+PER_USER_SQL = f"SELECT userId, count(*) AS count FROM ({PREPARED_SQL}) GROUP BY userId"
+PER_ITEM_SQL = f"SELECT movieId, count(*) AS count FROM ({PREPARED_SQL}) GROUP BY movieId"
+
+MOST_RATED_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, userId ASC NULLS FIRST) AS INTEGER) AS position, userId, count
+FROM ({PER_USER_SQL}) ORDER BY count DESC, userId ASC NULLS FIRST LIMIT 20
+"""
+
+MOST_RATED_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, movieId ASC NULLS FIRST) AS INTEGER) AS position, movieId, count
+FROM ({PER_ITEM_SQL}) ORDER BY count DESC, movieId ASC NULLS FIRST LIMIT 20
+"""
+
+PROFILE_SQL = f"""
+WITH p AS ({PREPARED_SQL}),
+c AS (SELECT count(*) AS n_ratings,
+             count(DISTINCT userId) + max(CASE WHEN userId IS NULL THEN 1 ELSE 0 END) AS n_users,
+             count(DISTINCT movieId) + max(CASE WHEN movieId IS NULL THEN 1 ELSE 0 END) AS n_items
+      FROM p)
+SELECT n_ratings, n_users, n_items, s AS sparsity_pct, printf('%.2f', round(s, 2)) AS sparsity_text
+FROM (SELECT *, CASE WHEN n_users * n_items > 0
+                     THEN (1 - n_ratings::DOUBLE / (n_users::DOUBLE * n_items::DOUBLE)) * 100 END AS s FROM c)
+"""
+
+WITH_TITLES_SQL = f"""
+SELECT p.movieId, p.userId, p.rating, c.title, c.genres
+FROM ({PREPARED_SQL}) p JOIN ({CATALOG_SQL}) c ON p.movieId = c.movieId
+"""
+
+USER_TOP_RATED_SQL = f"""
+WITH top_user AS (SELECT userId FROM ({PER_USER_SQL}) WHERE userId IS NOT NULL
+                  ORDER BY count DESC, userId LIMIT 1),
+mine AS (SELECT * FROM ({WITH_TITLES_SQL}) WHERE userId = (SELECT userId FROM top_user) AND rating IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, movieId) AS INTEGER) AS position,
+       movieId, userId, rating, title, genres
+FROM mine ORDER BY rating DESC, movieId LIMIT 10
+"""
