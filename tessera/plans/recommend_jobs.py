@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
 from tessera.operators import recommend as rec
-from tessera.plans.ratings_jobs import movie_catalog_prepare, most_active_user, prepared, user_top_rated
+from tessera.plans.ratings_jobs import (
+    PREPARED_SQL,
+    movie_catalog_prepare,
+    most_active_user,
+    prepared,
+    user_top_rated,
+)
 
 
 def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,3 +129,14 @@ def user_picks(spark: SparkSession, tables_dir: str, user: int | None = None) ->
 def user_picks_report(spark: SparkSession, tables_dir: str, user: int | None = None) -> DataFrame:
     """The most active user's (or ``user``'s) ten recommendations with titles and genres."""
     return user_picks(spark, tables_dir, user).picks
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statement over the tables that states the key-hash split.
+
+SPLIT_SQL = f"""
+SELECT userId, movieId, rating,
+       CASE WHEN ('0x' || substr(md5('1234:' || userId || ':' || movieId), 1, 8))::BIGINT / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS split
+FROM ({PREPARED_SQL}) WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
+"""
