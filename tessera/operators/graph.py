@@ -154,6 +154,7 @@ def link_graph_profile(lines: DataFrame) -> DataFrame:
 class PageRankState:
     """Folder layout of one PageRank run.
 
+    ``edges``             distinct edges, parsed once from the input
     ``degrees``           out-degree and salt count of every source node
     ``links``             distinct edges, bucketed by (src, salt)
     ``ranks/iteration=k`` ranks after round k (k = 0 is the starting ranks)
@@ -166,6 +167,7 @@ class PageRankState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.num_buckets = num_buckets
+        self.edges = join_path(self.root, "edges")
         self.degrees = join_path(self.root, "degrees")
         self.links = join_path(self.root, f"links_b{num_buckets}")
         self.ranks = join_path(self.root, "ranks")
@@ -183,7 +185,12 @@ class PageRankState:
 
 
 def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
-    """Write the out-degrees and the salted, bucketed link table once.
+    """Write the distinct edges, the out-degrees and the salted, bucketed links once.
+
+    The input is parsed and de-duplicated in a single pass whose result is
+    written to the state folder; degrees and links are derived from that
+    file, so the raw lines are never read twice and its row count comes from
+    Parquet footers.
 
     A source with more distinct targets than one bucket should hold (total
     edges / buckets) is split over several salts, chosen by a hash of the
@@ -192,20 +199,26 @@ def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
     most one extra row per bucket-sized slice of edges.
     """
     spark = state.spark
-    distinct = edges_distinct(edges)
+    if not fs.is_committed(spark, state.edges):
+        edges_distinct(edges).write.mode("overwrite").parquet(state.edges)
+    distinct = spark.read.parquet(state.edges)
     if not fs.is_committed(spark, state.degrees):
-        degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-        total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+        total = distinct.count()
         per_bucket = max(1, math.ceil(total / state.num_buckets))
+        degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
         degrees.withColumn(
             "n_salts",
             F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(per_bucket))).cast("int"),
         ).write.mode("overwrite").parquet(state.degrees)
     if not fs.is_committed(spark, state.links):
-        degrees = spark.read.parquet(state.degrees)
-        salted = distinct.join(degrees.select("src", "n_salts"), "src").select(
+        # Only hubs carry more than one salt.  A hub has more than
+        # total / num_buckets edges, so there are fewer than num_buckets of
+        # them: a bounded table that is safe to broadcast.  Every other edge
+        # keeps salt 0 without any join, so no task ever holds a whole hub.
+        hubs = spark.read.parquet(state.degrees).where(F.col("n_salts") > 1).select("src", "n_salts")
+        salted = distinct.join(F.broadcast(hubs), "src", "left").select(
             "src",
-            F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int").alias("salt"),
+            F.pmod(F.xxhash64("dst"), F.coalesce(F.col("n_salts"), F.lit(1))).cast("int").alias("salt"),
             "dst",
         )
         (
