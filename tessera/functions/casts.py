@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII whitespace: space, tab, LF, vertical tab, form feed, CR.
-_WS = r"[ \t\n\x0B\f\r]"
+_WS_CHARS = " \t\n\x0B\f\r"
 
 
 def trim_ascii(c: Column) -> Column:
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+\z", "")
+    """Strip ASCII whitespace from both ends (a character-set trim, no regex)."""
+    return F.trim(c, F.lit(_WS_CHARS))
 
 
 def lenient_int(c: Column) -> Column:
