@@ -17,6 +17,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 # Tuning grid: latent ranks and regularisation strengths, 10 iterations each.
 GRID_RANKS = [10, 50, 100, 150]
 GRID_REG_PARAMS = [0.01, 0.05, 0.1, 0.15]
@@ -25,6 +27,9 @@ SPLIT_SEED = 1234
 MODEL_SEED = 42
 TRAIN_SHARE = 0.8
 NUM_FOLDS = 5
+# ALS factor lineage is cut by a checkpoint to the work folder this often, so
+# a lost executor recomputes at most this many iterations.
+CHECKPOINT_INTERVAL = 5
 
 
 def key_hash(seed: int, *parts: Column) -> Column:
@@ -66,6 +71,7 @@ def als_estimator(
     seed: int = MODEL_SEED,
 ) -> ALS:
     """Explicit, non-negative ALS on ``userId, movieId, rating``; cold-start rows dropped."""
+    ensure_checkpoint_dir(spark)
     blocks = _blocks(spark)
     return ALS(
         rank=rank,
@@ -80,6 +86,7 @@ def als_estimator(
         seed=seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
 
 
