@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,14 +22,16 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV with a header and a declared schema; columns bind by name."""
-    return (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    """Read CSV with a header and a declared schema; columns bind by header name.
+
+    The file is read as text and each schema field is picked by name and
+    converted with ``try_cast``, so column order in the file does not matter
+    and an unreadable value becomes NULL instead of failing the job.  A
+    schema field missing from the header is an error.
+    """
+    fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    raw = csv_scan(spark, path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
