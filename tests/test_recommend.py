@@ -87,3 +87,39 @@ def test_cross_validation_picks_lowest(sides):
     assert len(rows) == 4 and all(math.isfinite(r["avg_rmse"]) and r["avg_rmse"] > 0 for r in rows)
     best = min(rows, key=lambda r: (r["avg_rmse"], r["rank"], r["reg_param"]))
     assert (tuned.best_rank, tuned.best_reg_param) == (best["rank"], best["reg_param"])
+
+
+def test_tuned_jobs_follow_their_laws(spark, sf001, monkeypatch):
+    from tessera.plans import recommend_jobs as rj
+    from tessera.plans.ratings_jobs import most_active_user, movie_catalog_prepare
+
+    report = rj.recommend_train(spark, sf001)
+    assert report.best_rank in rec.GRID_RANKS and report.best_reg_param in rec.GRID_REG_PARAMS
+    assert report.best_max_iter == rec.MAX_ITER
+    metrics = report.test_rmse.collect()[0]
+    assert metrics["rmse"] < metrics["baseline_rmse"]
+
+    recs = report.recommendations.collect()
+    train, _ = rec.split_sides(prepared(spark, sf001))
+    n_items = train.select("movieId").distinct().count()
+    per_user: dict[int, list] = {}
+    for r in recs:
+        per_user.setdefault(r["userId"], []).append(r)
+        assert math.isfinite(r["rating"]) and r["rating"] >= 0
+    assert set(per_user) == {r[0] for r in train.select("userId").distinct().collect()}
+    for rows in per_user.values():
+        assert len(rows) == min(10, n_items)
+        assert len({r["movieId"] for r in rows}) == len(rows)
+
+    # The publishing jobs reuse this report instead of tuning again.
+    monkeypatch.setattr(rj, "recommend_train", lambda spark, tables_dir: report)
+    assert {tuple(r) for r in rj.recommend_train_job(spark, sf001).collect()} == {tuple(r) for r in recs}
+    catalog = {r["movieId"]: (r["title"], r["genres"]) for r in movie_catalog_prepare(spark, sf001).collect()}
+    want = {
+        (r["movieId"], r["userId"], r["rating"], *catalog[r["movieId"]]) for r in recs if r["movieId"] in catalog
+    }
+    published = rj.recommendations_with_titles(spark, sf001).collect()
+    assert {tuple(r) for r in published} == want and len(published) == len(want)
+    user = most_active_user(spark, sf001)
+    picks = [tuple(r) for r in rj.user_picks_report(spark, sf001).collect()]
+    assert len(picks) <= 10 and set(picks) == {w for w in want if w[1] == user}
