@@ -109,25 +109,40 @@ def link_graph_profile(lines: DataFrame) -> DataFrame:
     """One-row summary of the link graph.
 
     Columns ``lines, edges, distinct_edges, nodes, sources, dead_ends,
-    no_incoming, self_loops``.  Each figure comes from its own aggregation;
-    the one-row results are stacked with a union and folded with ``max``,
-    so no join is needed.
+    no_incoming, self_loops``.  The lines are read once: every line is
+    grouped by its (src, dst) pair, short lines under a NULL pair, with a
+    map-side partial count.  Line and edge figures fold that grouped table;
+    node figures group its edge ends by node.  Both read the same shuffle
+    output, and the one-row results are stacked with a union and folded with
+    ``max``, so no join is needed.
     """
-    n_tokens = F.size(unicode_tokens(F.col("line")))
-    line_stats = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(n_tokens >= 2).alias("edges"),
+    tokens = unicode_tokens(F.col("line"))
+    is_edge = F.size("_t") >= 2
+    pairs = (
+        lines.select(tokens.alias("_t"))
+        .select(F.when(is_edge, F.get("_t", 0)).alias("src"), F.when(is_edge, F.get("_t", 1)).alias("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    distinct = edges_distinct(edges_parse(lines.select("line")))
-    edge_stats = distinct.agg(
-        F.count(F.lit(1)).alias("distinct_edges"),
+    has_edge = F.col("src").isNotNull()
+    edge_stats = pairs.agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(has_edge, F.col("n"))).alias("edges"),
+        F.count_if(has_edge).alias("distinct_edges"),
         F.count_if(F.col("src") == F.col("dst")).alias("self_loops"),
     )
-    ends = distinct.select(
+    # A projection, not a filter, drops the NULL pair, and it reads ``n``
+    # (always positive): a key filter would be pushed below the grouping and
+    # an unread count would be pruned, and either would stop both branches
+    # from sharing one grouped scan.
+    ends = pairs.select(
         F.explode(
-            F.array(
-                F.struct(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")),
-                F.struct(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inc")),
+            F.when(
+                has_edge & (F.col("n") > 0),
+                F.array(
+                    F.struct(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")),
+                    F.struct(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inc")),
+                ),
             )
         ).alias("e")
     ).select("e.*")
@@ -142,9 +157,7 @@ def link_graph_profile(lines: DataFrame) -> DataFrame:
         )
     )
     cols = ["lines", "edges", "distinct_edges", "nodes", "sources", "dead_ends", "no_incoming", "self_loops"]
-    stacked = line_stats.unionByName(edge_stats, allowMissingColumns=True).unionByName(
-        node_stats, allowMissingColumns=True
-    )
+    stacked = edge_stats.unionByName(node_stats, allowMissingColumns=True)
     return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
