@@ -167,10 +167,12 @@ def link_graph_profile(lines: DataFrame) -> DataFrame:
 class PageRankState:
     """Folder layout of one PageRank run.
 
-    ``edges``             distinct edges, parsed once from the input
-    ``degrees``           out-degree and salt count of every source node
-    ``links``             distinct edges, bucketed by (src, salt)
-    ``ranks/iteration=k`` ranks after round k (k = 0 is the starting ranks)
+    ``edges``                distinct edges, parsed once from the input
+    ``degrees_b<n>``         out-degree and salt count of every source node,
+                             bucketed by src
+    ``links_b<n>``           distinct edges, bucketed by (src, salt)
+    ``ranks/iteration=k``    ``node, rank, out_degree, n_salts`` after round k
+                             (k = 0 is the starting ranks)
 
     A round is finished when its folder holds ``_SUCCESS``; a rerun with the
     same folder resumes after the last finished round.
@@ -181,10 +183,12 @@ class PageRankState:
         self.root = root.rstrip("/")
         self.num_buckets = num_buckets
         self.edges = join_path(self.root, "edges")
-        self.degrees = join_path(self.root, "degrees")
+        self.degrees = join_path(self.root, f"degrees_b{num_buckets}")
         self.links = join_path(self.root, f"links_b{num_buckets}")
         self.ranks = join_path(self.root, "ranks")
-        self.table = f"pagerank_links_{uuid.uuid4().hex}"
+        run = uuid.uuid4().hex
+        self.degrees_table = f"pagerank_degrees_{run}"
+        self.links_table = f"pagerank_links_{run}"
 
     def round_path(self, k: int) -> str:
         return join_path(self.ranks, f"iteration={k}")
@@ -196,9 +200,34 @@ class PageRankState:
                 done.append(int(name[10:]))
         return sorted(done)
 
+    def drop_tables(self) -> None:
+        for table in (self.degrees_table, self.links_table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _bucketed(df: DataFrame, state: PageRankState, table: str, path: str, keys: list[str]) -> None:
+    """Write ``df`` once as a table bucketed and sorted by ``keys``, or register the finished files."""
+    spark = state.spark
+    if not fs.is_committed(spark, path):
+        (
+            df.repartition(state.num_buckets, *keys)
+            .write.mode("overwrite")
+            .bucketBy(state.num_buckets, *keys)
+            .sortBy(*keys)
+            .option("path", path)
+            .saveAsTable(table)
+        )
+        return
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"CLUSTERED BY ({', '.join(keys)}) SORTED BY ({', '.join(keys)}) INTO {state.num_buckets} BUCKETS "
+        f"LOCATION '{path}'"
+    )
+
 
 def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
-    """Write the distinct edges, the out-degrees and the salted, bucketed links once.
+    """Write the distinct edges, the bucketed out-degrees and the salted, bucketed links once.
 
     The input is parsed and de-duplicated in a single pass whose result is
     written to the state folder; degrees and links are derived from that
@@ -215,56 +244,57 @@ def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
     if not fs.is_committed(spark, state.edges):
         edges_distinct(edges).write.mode("overwrite").parquet(state.edges)
     distinct = spark.read.parquet(state.edges)
-    if not fs.is_committed(spark, state.degrees):
-        total = distinct.count()
-        per_bucket = max(1, math.ceil(total / state.num_buckets))
-        degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-        degrees.withColumn(
+    total = distinct.count()
+    per_bucket = max(1, math.ceil(total / state.num_buckets))
+    degrees = (
+        distinct.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("out_degree"))
+        .withColumn(
             "n_salts",
             F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(per_bucket))).cast("int"),
-        ).write.mode("overwrite").parquet(state.degrees)
-    if not fs.is_committed(spark, state.links):
-        # Only hubs carry more than one salt.  A hub has more than
-        # total / num_buckets edges, so there are fewer than num_buckets of
-        # them: a bounded table that is safe to broadcast.  Every other edge
-        # keeps salt 0 without any join, so no task ever holds a whole hub.
-        hubs = spark.read.parquet(state.degrees).where(F.col("n_salts") > 1).select("src", "n_salts")
-        salted = distinct.join(F.broadcast(hubs), "src", "left").select(
-            "src",
-            F.pmod(F.xxhash64("dst"), F.coalesce(F.col("n_salts"), F.lit(1))).cast("int").alias("salt"),
-            "dst",
-        )
-        (
-            salted.repartition(state.num_buckets, "src", "salt")
-            .write.mode("overwrite")
-            .bucketBy(state.num_buckets, "src", "salt")
-            .sortBy("src", "salt")
-            .option("path", state.links)
-            .saveAsTable(state.table)
-        )
-    else:
-        src_type = spark.read.parquet(state.degrees).schema["src"].dataType.simpleString()
-        spark.sql(
-            f"CREATE TABLE {state.table} (src {src_type}, salt INT, dst {src_type}) USING parquet "
-            f"CLUSTERED BY (src, salt) SORTED BY (src, salt) INTO {state.num_buckets} BUCKETS "
-            f"LOCATION '{state.links}'"
         )
+    )
+    _bucketed(degrees, state, state.degrees_table, state.degrees, ["src"])
+    # Only hubs carry more than one salt.  A hub has more than
+    # total / num_buckets edges, so there are fewer than num_buckets of
+    # them: a bounded table that is safe to broadcast.  Every other edge
+    # keeps salt 0 without any join, so no task ever holds a whole hub.
+    hubs = spark.table(state.degrees_table).where(F.col("n_salts") > 1).select("src", "n_salts")
+    salted = distinct.join(F.broadcast(hubs), "src", "left").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), F.coalesce(F.col("n_salts"), F.lit(1))).cast("int").alias("salt"),
+        "dst",
+    )
+    _bucketed(salted, state, state.links_table, state.links, ["src", "salt"])
+
+
+def _with_degrees(state: PageRankState, ranks: DataFrame) -> DataFrame:
+    """Attach each node's out-degree and salt count (NULL for a node without links).
+
+    The degrees table is bucketed by node with as many buckets as there are
+    shuffle partitions, so a rank vector that was just grouped by node joins
+    it without moving either side.
+    """
+    degrees = state.spark.table(state.degrees_table)
+    return ranks.join(degrees, ranks["node"] == degrees["src"], "left").select(
+        "node", "rank", "out_degree", "n_salts"
+    )
 
 
 def _rank_round(state: PageRankState, prev: DataFrame, base: float, damping: float) -> DataFrame:
-    spark = state.spark
-    degrees = spark.read.parquet(state.degrees)
-    shares = prev.join(degrees, prev["node"] == degrees["src"]).select(
-        "src",
+    # A node without links has NULL n_salts: its sequence is NULL and it sends nothing.
+    shares = prev.select(
+        F.col("node").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("share"),
     )
-    links = spark.table(state.table)
+    links = state.spark.table(state.links_table)
     received = links.join(shares, ["src", "salt"]).groupBy("dst").agg(F.sum("share").alias("total"))
-    return received.select(
+    ranks = received.select(
         F.col("dst").alias("node"),
         (F.lit(base) + F.lit(damping) * F.col("total")).alias("rank"),
     )
+    return _with_degrees(state, ranks)
 
 
 def pagerank(
@@ -284,21 +314,24 @@ def pagerank(
     again with the same ``state_dir``.  Returns ``state_dir``; read results
     with :func:`ranks_after` and :func:`rank_trace`.
 
-    Per round the links are scanned from a bucketed table, so only the rank
-    vector is shuffled to meet them; the received shares are pre-aggregated
-    on each task before the shuffle on the target node.
+    Per round the links are scanned from a bucketed table, so only the
+    shares travel to meet them; the received shares are pre-aggregated on
+    each task before the shuffle on the target node, and the new ranks meet
+    the bucketed degrees where that shuffle left them.  Each written round
+    carries its nodes' degrees, so the next round sends shares without a
+    join.
     """
     if iterations < 0:
         raise ValueError("iterations must be non-negative")
     state_dir = state_dir or new_work_dir(spark, "pagerank")
     buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     state = PageRankState(spark, state_dir, buckets)
-    _prepare_links(state, edges)
     try:
+        _prepare_links(state, edges)
         finished = [k for k in state.finished_rounds() if k <= iterations]
         if 0 not in finished:
-            spark.read.parquet(state.degrees).select(
-                F.col("src").alias("node"), F.lit(1.0).alias("rank")
+            spark.table(state.degrees_table).select(
+                F.col("src").alias("node"), F.lit(1.0).alias("rank"), "out_degree", "n_salts"
             ).write.mode("overwrite").parquet(state.round_path(0))
             finished = [0]
         # Resume after the last round whose predecessors all finished.
@@ -311,13 +344,13 @@ def pagerank(
                 state.round_path(k)
             )
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {state.table}")
+        state.drop_tables()
     return state_dir
 
 
 def ranks_after(spark: SparkSession, state_dir: str, iteration: int) -> DataFrame:
     """Ranks after round ``iteration`` of a run: ``node, rank``."""
-    return spark.read.parquet(join_path(state_dir, "ranks", f"iteration={iteration}"))
+    return spark.read.parquet(join_path(state_dir, "ranks", f"iteration={iteration}")).select("node", "rank")
 
 
 def rank_trace(spark: SparkSession, state_dir: str, iterations: int) -> DataFrame:

@@ -93,7 +93,7 @@ def test_hub_salting_matches_brute_force(spark):
     edges += [(f"n{i}", f"n{(i * 7) % 200}") for i in range(200)]
     df = spark.createDataFrame(edges, "src STRING, dst STRING")
     got, state = ranks_of(spark, df, 6, num_buckets=16)
-    degrees = spark.read.parquet(state + "/degrees").where("src = 'hub'").collect()[0]
+    degrees = spark.read.parquet(g.PageRankState(spark, state, 16).degrees).where("src = 'hub'").collect()[0]
     assert degrees["n_salts"] > 1
     want = brute_pagerank(edges, 6)
     assert set(got) == set(want)
