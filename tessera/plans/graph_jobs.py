@@ -126,7 +126,7 @@ if __name__ == "__main__":
     main()
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over the tables that state what the lenient jobs return.
 
 # Unicode White_Space characters, as an RE2 class body.

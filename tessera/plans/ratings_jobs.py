@@ -190,7 +190,7 @@ def ratings_upsert_job(spark: SparkSession, tables_dir: str, table_root: str) ->
     return RatingsTable(spark, table_root).merge(read_raw(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over the tables that state what the jobs above return.
 
 PREPARED_SQL = f"""

@@ -131,7 +131,7 @@ def user_picks_report(spark: SparkSession, tables_dir: str, user: int | None = N
     return user_picks(spark, tables_dir, user).picks
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements of the results
 # DuckDB statement over the tables that states the key-hash split.
 
 SPLIT_SQL = f"""

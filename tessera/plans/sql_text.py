@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs.
+"""SQL fragments shared by the SQL statements of the jobs' results.
 
 They mirror the lenient casts of :mod:`tessera.functions.casts` in DuckDB
 syntax, so each job module can state its result as one SQL statement.
