@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.casts import decimal_float, digit_run, lenient_int
+from tessera.operators.rows import rows_where
 
 RAW_COLUMNS = ["source_file", "userId", "movieId", "rating", "timestamp"]
 # Largest epoch second whose microsecond value still fits a TIMESTAMP.
@@ -67,12 +68,16 @@ def ratings_quarantine(raw: DataFrame) -> DataFrame:
 
 def usable_ratings(raw: DataFrame) -> DataFrame:
     """Rows passing every check: ``userId, movieId, rating, rated_at`` (plus ``source_file``)."""
-    return ratings_checked(raw).where(F.col("reason").isNull()).select(
-        "source_file",
-        F.col("_user").alias("userId"),
-        F.col("_movie").alias("movieId"),
-        F.col("_rating").alias("rating"),
-        F.timestamp_seconds(F.col("_seconds")).alias("rated_at"),
+    return rows_where(
+        ratings_checked(raw),
+        F.col("reason").isNull(),
+        [
+            F.col("source_file"),
+            F.col("_user").alias("userId"),
+            F.col("_movie").alias("movieId"),
+            F.col("_rating").alias("rating"),
+            F.timestamp_seconds(F.col("_seconds")).alias("rated_at"),
+        ],
     )
 
 

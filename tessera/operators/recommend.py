@@ -17,6 +17,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.rows import rows_where
 from tessera.session import ensure_checkpoint_dir
 
 # Tuning grid: latent ranks and regularisation strengths, 10 iterations each.
@@ -40,9 +41,8 @@ def key_hash(seed: int, *parts: Column) -> Column:
 
 def usable_for_training(ratings: DataFrame) -> DataFrame:
     """Typed ratings without NULL user, movie or rating (repeats kept)."""
-    return ratings.where(
-        F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("rating").isNotNull()
-    ).select("userId", "movieId", "rating")
+    keep = F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("rating").isNotNull()
+    return rows_where(ratings, keep, [F.col("userId"), F.col("movieId"), F.col("rating")])
 
 
 def train_test_split(ratings: DataFrame, seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE) -> DataFrame:
