@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_fields, unicode_tokens
+from tessera.operators.rows import rows_where
 from tessera.session import join_path, new_work_dir
 from tessera.sources import fs
 
@@ -36,10 +37,10 @@ def edges_parse(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     tokens = unicode_tokens(F.col(line))
     keep = [c for c in lines.columns if c != line]
-    return (
-        lines.select(*keep, tokens.alias("_t"))
-        .where(F.size("_t") >= 2)
-        .select(*keep, F.get("_t", 0).alias("src"), F.get("_t", 1).alias("dst"))
+    return rows_where(
+        lines.select(*keep, tokens.alias("_t")),
+        F.size("_t") >= 2,
+        [*map(F.col, keep), F.get("_t", 0).alias("src"), F.get("_t", 1).alias("dst")],
     )
 
 
@@ -55,15 +56,17 @@ def _strict_failure(lines: DataFrame, fields: Column, line: str) -> Column:
 def edges_parse_strict(lines: DataFrame, line: str = "line") -> DataFrame:
     """Strict edges: fields 1 and 2 of the ASCII-whitespace split; a short line fails the job.
 
-    The error names the file and line.  The check sits in a filter, so it
-    runs for every line whatever columns a later step keeps.
+    The error names the file and line.  The check decides whether a line
+    yields a row, so it runs for every line whatever columns a later step
+    keeps.
     """
     fields = split_fields(F.col(line))
     keep = [c for c in lines.columns if c != line]
-    checked = lines.select(*keep, F.col(line), fields.alias("_f")).where(
-        _strict_failure(lines, F.col("_f"), line)
+    return rows_where(
+        lines.select(*keep, F.col(line), fields.alias("_f")),
+        _strict_failure(lines, F.col("_f"), line),
+        [*map(F.col, keep), F.get("_f", 0).alias("src"), F.get("_f", 1).alias("dst")],
     )
-    return checked.select(*keep, F.get("_f", 0).alias("src"), F.get("_f", 1).alias("dst"))
 
 
 def link_quarantine(lines: DataFrame) -> DataFrame:
@@ -71,12 +74,16 @@ def link_quarantine(lines: DataFrame) -> DataFrame:
 
     ``reason`` is ``empty`` (no token) or ``one_field``.
     """
-    n = F.size(unicode_tokens(F.col("line")))
-    return lines.where(n < 2).select(
-        "file_name",
-        "line_no",
-        "line",
-        F.when(n == 0, F.lit("empty")).otherwise(F.lit("one_field")).alias("reason"),
+    counted = lines.select("file_name", "line_no", "line", F.size(unicode_tokens(F.col("line"))).alias("_n"))
+    return rows_where(
+        counted,
+        F.col("_n") < 2,
+        [
+            F.col("file_name"),
+            F.col("line_no"),
+            F.col("line"),
+            F.when(F.col("_n") == 0, F.lit("empty")).otherwise(F.lit("one_field")).alias("reason"),
+        ],
     )
 
 

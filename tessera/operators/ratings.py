@@ -63,7 +63,9 @@ def ratings_checked(raw: DataFrame) -> DataFrame:
 
 def ratings_quarantine(raw: DataFrame) -> DataFrame:
     """Rows failing validation, raw fields unchanged, with ``reason``."""
-    return ratings_checked(raw).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return rows_where(
+        ratings_checked(raw), F.col("reason").isNotNull(), [*map(F.col, RAW_COLUMNS), F.col("reason")]
+    )
 
 
 def usable_ratings(raw: DataFrame) -> DataFrame:
@@ -101,8 +103,11 @@ def movie_catalog_prepare(catalog: DataFrame) -> DataFrame:
     keeps the greatest title, then the greatest genres (NULL lowest).
     """
     return (
-        catalog.select(lenient_int(F.col("movieId")).alias("movieId"), "title", "genres")
-        .where(F.col("movieId").isNotNull())
+        rows_where(
+            catalog.select(lenient_int(F.col("movieId")).alias("movieId"), "title", "genres"),
+            F.col("movieId").isNotNull(),
+            [F.col("movieId"), F.col("title"), F.col("genres")],
+        )
         .groupBy("movieId")
         .agg(F.max(F.struct("title", "genres")).alias("_m"))
         .select("movieId", F.col("_m.title").alias("title"), F.col("_m.genres").alias("genres"))

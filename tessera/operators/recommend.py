@@ -55,8 +55,8 @@ def train_test_split(ratings: DataFrame, seed: int = SPLIT_SEED, train_share: fl
 
 def split_sides(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     s = train_test_split(ratings)
-    keep = ["userId", "movieId", "rating"]
-    return s.where(F.col("split") == "train").select(*keep), s.where(F.col("split") == "test").select(*keep)
+    keep = [F.col("userId"), F.col("movieId"), F.col("rating")]
+    return rows_where(s, F.col("split") == "train", keep), rows_where(s, F.col("split") == "test", keep)
 
 
 def _blocks(spark: SparkSession) -> int:
