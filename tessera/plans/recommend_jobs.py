@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALSModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
 from tessera.operators import recommend as rec
+from tessera.sources.csv import csv_scan
 from tessera.plans.ratings_jobs import (
     PREPARED_SQL,
     movie_catalog_prepare,
@@ -80,7 +82,12 @@ class TrainReport(NamedTuple):
 
 def recommend_train(spark: SparkSession, tables_dir: str) -> TrainReport:
     """Tune on the training rows, refit the winner, evaluate on the test rows, recommend ten per user."""
-    train, test = _sides(spark, tables_dir)
+    return train_report(prepared(spark, tables_dir))
+
+
+def train_report(ratings: DataFrame) -> TrainReport:
+    """:func:`recommend_train` over typed ratings ``userId, movieId, rating``."""
+    train, test = rec.split_sides(ratings)
     train = train.persist()
     tuned = rec.cross_validate(train)
     model = rec.als_fit(train, rank=tuned.best_rank, reg_param=tuned.best_reg_param)
@@ -131,6 +138,38 @@ def user_picks_report(spark: SparkSession, tables_dir: str, user: int | None = N
     return user_picks(spark, tables_dir, user).picks
 
 
+def recommend_from_csv(
+    spark: SparkSession, ratings_csv: str, movies_csv: str, output: str | None = None, show: bool = False
+) -> DataFrame:
+    """Tuned recommendations with titles from CSV files of ratings and movies.
+
+    Both files have a header; every column is read as text and cast
+    leniently, exactly as the ratings table is.  Returns (and writes to
+    ``output`` if given) ``movieId, userId, rating, title, genres``; with
+    ``show``, prints the chosen settings and the held-out RMSE.
+    """
+    report = train_report(r.ratings_prepare(csv_scan(spark, ratings_csv)))
+    if show:
+        print(f"best rank={report.best_rank} maxIter={report.best_max_iter} regParam={report.best_reg_param}")
+        report.test_rmse.show()
+    table = rec.with_titles(report.recommendations, r.movie_catalog_prepare(csv_scan(spark, movies_csv)))
+    if output:
+        table.write.mode("errorifexists").parquet(output)
+    return table
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) != 3:
+        raise SystemExit("usage: recommend_jobs RATINGS_CSV MOVIES_CSV OUTPUT_FOLDER")
+    spark = SparkSession.builder.appName("recommend").getOrCreate()
+    recommend_from_csv(spark, args[0], args[1], args[2], show=True)
+
+
+if __name__ == "__main__":
+    main()
+
+
 # --------------------------------------------------------------------------- SQL statements of the results
 # DuckDB statement over the tables that states the key-hash split.
 
