@@ -135,13 +135,22 @@ def most_rated(counts: DataFrame, key: str, n: int = 20) -> DataFrame:
 def ratings_profile(ratings: DataFrame) -> DataFrame:
     """One row: ``n_ratings, n_users, n_items, sparsity_pct, sparsity_text``.
 
-    Distinct users and items come from two grouped counts (NULL counted as a
-    value) whose one-row summaries are folded together, instead of distinct
-    aggregates that would replicate every row once per column.
+    Each rating is read once and fanned out to a (kind, key) pair for its
+    user and for its movie; one grouped count over those pairs (NULL counted
+    as a value, partial counts before the shuffle) gives the distinct users,
+    the distinct movies and the row total in a single pass.  A very active
+    user or very popular movie adds one partial row per task.
     """
-    users = count_by(ratings, "userId").select(F.lit("u").alias("kind"), "count")
-    items = count_by(ratings, "movieId").select(F.lit("i").alias("kind"), "count")
-    stats = users.unionByName(items).agg(
+    keys = ratings.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("u").alias("kind"), F.col("userId").alias("key")),
+                F.struct(F.lit("i").alias("kind"), F.col("movieId").alias("key")),
+            )
+        ).alias("k")
+    ).select("k.*")
+    counts = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("count"))
+    stats = counts.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "u", F.col("count"))), F.lit(0)).cast("bigint").alias("n_ratings"),
         F.count_if(F.col("kind") == "u").alias("n_users"),
         F.count_if(F.col("kind") == "i").alias("n_items"),
