@@ -144,3 +144,27 @@ def test_adjacency_sorted_by_code_point(spark):
     df = spark.createDataFrame([("s", "b"), ("s", "B"), ("s", "é"), ("s", "b")], "src STRING, dst STRING")
     row = g.adjacency_list(df).collect()[0]
     assert row["neighbors"] == ["B", "b", "é"] and row["out_degree"] == 3
+
+
+def test_bucketed_rounds_without_broadcasts(spark):
+    # With broadcasts off, rounds join the bucketed links and degrees in place,
+    # as they do at scale; the ranks must still equal the brute-force rounds.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        edges = [("hub", f"n{i}") for i in range(120)] + [(f"n{i}", "hub") for i in range(0, 120, 4)]
+        edges += [(f"n{i}", f"n{(i * 11) % 120}") for i in range(120)] + [("n1", "dead")]
+        df = spark.createDataFrame(edges, "src STRING, dst STRING")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        got, _ = ranks_of(spark, df, 5, num_buckets=buckets)
+        want = brute_pagerank(edges, 5)
+        assert set(got) == set(want)
+        assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
