@@ -17,8 +17,9 @@ from tessera.sources.tables import read_table
 BUCKETS = 1 << 16
 #: Trusted documents that the target counts are taken from at most, so that their ids can be sent to every task.
 MOST_TRUSTED = 20_000
-#: Trusted texts score about 0; tables, shouting and symbol noise score below -0.17.
-LEAST_SCORE = -0.12
+#: Trusted texts score about 0; tables, shouting and symbol noise mostly below -0.2.
+LEAST_SCORE = -0.09
+PRIOR_COUNT = 10
 SPACE = r"[\x20\t-\r]+"
 WINDOW = 8
 
@@ -41,7 +42,11 @@ def bucket(hash_: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
-    """A constant array: for each bucket log(share among trusted documents / share among all), each count raised by one.
+    """A constant array: for each bucket log(share among trusted documents / share among all).
+
+    Both sides of a bucket's ratio are raised by PRIOR_COUNT, so buckets that
+    few trusted words could have reached say little, and without trusted
+    documents all ratios are 0.
 
     All words and pairs of all documents are counted.  Of the ids in
     ``trusted``, the MOST_TRUSTED ones with the lowest hashes make the target.
@@ -53,7 +58,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     counts = seen.agg(F.count("trusted").alias("target"), F.count("*").alias("all"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
     whole = every.agg(F.sort_array(F.collect_list(F.struct("bucket", "target", "all"))).alias("b"), F.sum("target").alias("t"), F.sum("all").alias("a"))
-    ratio = F.transform("b", lambda b: F.log((b["target"] + 1) / (F.col("t") + BUCKETS)) - F.log((b["all"] + 1) / (F.col("a") + BUCKETS)))
+
+    def expected(b: Column) -> Column:
+        return F.col("t") * b["all"] / F.greatest("a", F.lit(1))
+
+    ratio = F.transform("b", lambda b: F.log((b["target"] + PRIOR_COUNT) / (expected(b) + PRIOR_COUNT)))
     fitted = whole.select(F.array_join(F.transform(ratio, lambda r: F.round(r, 5).cast("string")), " ")).first()[0]
     return F.split(F.lit(fitted), " ").cast("array<double>")
 
@@ -106,7 +115,7 @@ def quality_measures(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     base rule with fewer than 20 words or with over 30 % of its words in
     repeated windows; it is kept if it passes and scores LEAST_SCORE or more.
     NULL texts count as empty and fail.  Without trusted documents all scores
-    are near 0, so only the base rule decides.
+    are 0, so only the base rule decides.
     """
     ratios = log_ratios(docs, trusted)
     rows = docs.select(F.struct("*").alias("row"))

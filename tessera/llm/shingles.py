@@ -14,6 +14,8 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 _bytes = np.arange(256, dtype=np.uint8)
 IN_WORD = ~np.isin(_bytes, [9, 10, 11, 12, 13, 32])
+#: Like IN_WORD, but ASCII punctuation separates words too.
+IN_PLAIN_WORD = IN_WORD & ~((_bytes < 48) | ((_bytes > 57) & (_bytes < 65)) | ((_bytes > 90) & (_bytes < 97)) | ((_bytes > 122) & (_bytes < 128)))
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint64) + np.uint64(1)
 
 
@@ -24,17 +26,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """One hash for each word, with A-Z in lower case, and where each text's words start and end among them.
 
-    Words are what ASCII white space separates.  NULL texts have no words.
+    Words are runs of the bytes that ``in_word`` marks.  NULL texts have no words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     letters = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
-    inside = IN_WORD[letters]
+    inside = in_word[letters]
     first = np.ones(len(letters), bool)
     first[1:] = ~inside[:-1]
     first[ends[:-1][ends[:-1] < len(letters)]] = True
@@ -51,7 +53,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def joined_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position on; the last positions hold fewer words."""
     found = words.copy()
-    for k in range(1, length):
+    for k in range(1, min(length, len(words))):
         found[: len(words) - k] = mixed(found[: len(words) - k] * BASE + words[k:])
     return found
 
