@@ -168,12 +168,26 @@ def link_graph_profile(lines: DataFrame) -> DataFrame:
     return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def link_degree_distribution(edges: DataFrame) -> DataFrame:
+    """Pages per out-degree and per in-degree over the distinct edges: ``direction, degree, pages``."""
+    def end(page: str, out: int) -> Column:
+        return F.struct(F.col(page).alias("page"), F.lit(out).alias("out"), F.lit(1 - out).alias("in"))
+
+    def degree(direction: str) -> Column:
+        return F.struct(F.lit(direction).alias("direction"), F.col(direction).alias("degree"))
+
+    ends = edges_distinct(edges).select(F.inline(F.array(end("src", 1), end("dst", 0))))
+    degrees = ends.groupBy("page").agg(F.sum("out").alias("out"), F.sum("in").alias("in"))
+    return degrees.select(F.inline(F.array(degree("out"), degree("in")))).groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("pages"))
+
+
 # --------------------------------------------------------------------------- PageRank
 
 
 class PageRankState:
     """Folder layout of one PageRank run.
 
+    ``settings``             bucket count and factors of the run
     ``edges``                distinct edges, parsed once from the input
     ``degrees_b<n>``         out-degree and salt count of every source node,
                              bucketed by src
@@ -233,6 +247,27 @@ def _bucketed(df: DataFrame, state: PageRankState, table: str, path: str, keys:
     )
 
 
+def _edge_identity(distinct: DataFrame) -> tuple:
+    """Equal for equal sets of edges, whatever their order."""
+    return tuple(distinct.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def _saved_buckets(spark: SparkSession, root: str, num_buckets: int, base: float, damping: float) -> int:
+    """The bucket count the run in ``root`` began with, or ``num_buckets`` for a new run.
+
+    Saved ranks name the salts that the bucket count gave each hub, so a
+    resumed run has to keep it even if the session has other settings now.
+    """
+    path = join_path(root, "settings")
+    if not fs.is_committed(spark, path):
+        settings = spark.createDataFrame([(num_buckets, base, damping)], "num_buckets INT, base DOUBLE, damping DOUBLE")
+        settings.write.mode("overwrite").parquet(path)
+    found = spark.read.parquet(path).first()
+    if (found.base, found.damping) != (base, damping):
+        raise ValueError(f"{root} holds a run with base {found.base} and damping {found.damping}")
+    return found.num_buckets
+
+
 def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
     """Write the distinct edges, the bucketed out-degrees and the salted, bucketed links once.
 
@@ -248,8 +283,11 @@ def _prepare_links(state: PageRankState, edges: DataFrame) -> None:
     most one extra row per bucket-sized slice of edges.
     """
     spark = state.spark
+    own = edges_distinct(edges)
     if not fs.is_committed(spark, state.edges):
-        edges_distinct(edges).write.mode("overwrite").parquet(state.edges)
+        own.write.mode("overwrite").parquet(state.edges)
+    elif _edge_identity(own) != _edge_identity(spark.read.parquet(state.edges)):
+        raise ValueError(f"{state.root} holds a run over other edges; give this run a folder of its own")
     distinct = spark.read.parquet(state.edges)
     total = distinct.count()
     per_bucket = max(1, math.ceil(total / state.num_buckets))
@@ -318,7 +356,8 @@ def pagerank(
     Every round is written to ``state_dir`` (a fresh folder under the work
     root by default) and read back by the next, so each round's plan is
     short and a stopped run resumes from its last finished round when called
-    again with the same ``state_dir``.  Returns ``state_dir``; read results
+    again with the same ``state_dir``.  A resumed run keeps the bucket count it
+    began with; other edges or factors than it began with are refused.  Returns ``state_dir``; read results
     with :func:`ranks_after` and :func:`rank_trace`.
 
     Per round the links are scanned from a bucketed table, so only the
@@ -332,7 +371,7 @@ def pagerank(
         raise ValueError("iterations must be non-negative")
     state_dir = state_dir or new_work_dir(spark, "pagerank")
     buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    state = PageRankState(spark, state_dir, buckets)
+    state = PageRankState(spark, state_dir, _saved_buckets(spark, state_dir, buckets, base, damping))
     try:
         _prepare_links(state, edges)
         finished = [k for k in state.finished_rounds() if k <= iterations]

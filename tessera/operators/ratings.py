@@ -42,8 +42,10 @@ def ratings_checked(raw: DataFrame) -> DataFrame:
     user = lenient_int(F.col("userId"))
     movie = lenient_int(F.col("movieId"))
     rating = decimal_float(F.col("rating"))
-    seconds = digit_run(F.col("timestamp"))
-    seconds = F.when(seconds <= F.lit(_MAX_EPOCH_SECONDS), seconds)
+    # Longer runs of digits are valid too; a TIMESTAMP then holds its greatest whole second.
+    digits = digit_run(F.col("timestamp"), "string")
+    latest = F.lit(_MAX_EPOCH_SECONDS)
+    seconds = F.when(digits.isNotNull(), F.least(F.coalesce(digits.try_cast("bigint"), latest), latest))
     typed = raw.select(
         *RAW_COLUMNS,
         user.alias("_user"),
@@ -165,7 +167,7 @@ def _sparsity(n: Column, users: Column, items: Column) -> list[Column]:
     pct = F.when(cells > 0, (F.lit(1.0) - n.cast("double") / cells) * F.lit(100.0))
     return [
         pct.alias("sparsity_pct"),
-        F.format_string("%.2f", F.round(pct, 2)).alias("sparsity_text"),
+        F.when(pct.isNotNull(), F.format_string("%.2f", F.round(pct, 2))).alias("sparsity_text"),
     ]
 
 
@@ -173,8 +175,9 @@ def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with a catalogued movie, plus its title and genres.
 
     Output ``movieId, userId, rating, title, genres``.  The join is left to
-    adaptive execution: a small catalogue is broadcast at run time, and the
-    skew of popular movies is split by the skew-join rule.
+    adaptive execution: a small catalogue is broadcast at run time, and a
+    popular movie's ratings are split over tasks if ``movies`` was read from
+    files (see :func:`tessera.session.saved`).
     """
     return ratings.join(movies, "movieId").select("movieId", "userId", "rating", "title", "genres")
 
@@ -201,8 +204,14 @@ def approx_distinct_users_items(ratings: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_ratings_sparsity(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Sparsity percentage from approximate distinct counts; NULL without rows."""
-    est = approx_distinct_users_items(ratings, rsd)
-    return est.select(_sparsity(F.col("n_ratings"), F.col("n_users"), F.col("n_items"))[0])
+
+    def distinct(key: str) -> Column:
+        """Unreadable ids count as one more value, as in the exact profile."""
+        unreadable = F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
+        return F.approx_count_distinct(key, rsd) + unreadable
+
+    est = ratings.agg(F.count(F.lit(1)).alias("n"), distinct("userId").alias("users"), distinct("movieId").alias("items"))
+    return est.select(_sparsity(F.col("n"), F.col("users"), F.col("items"))[0])
 
 
 def approx_most_rated_items(ratings: DataFrame, n: int = 20, tracked: int = 10000) -> DataFrame:

@@ -59,6 +59,11 @@ def split_sides(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows_where(s, F.col("split") == "train", keep), rows_where(s, F.col("split") == "test", keep)
 
 
+#: Movie blocks of a fit.  Recommending for everyone runs one task per pair of user and
+#: movie blocks, so only the user blocks grow with the shuffle partitions.
+ITEM_BLOCKS = 10
+
+
 def _blocks(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -85,7 +90,7 @@ def als_estimator(
         coldStartStrategy="drop",
         seed=seed,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=min(blocks, ITEM_BLOCKS),
         checkpointInterval=CHECKPOINT_INTERVAL,
     )
 
@@ -106,6 +111,7 @@ class TuningResult(NamedTuple):
     best_rank: int
     best_reg_param: float
     best_rmse: float
+    model: ALSModel  # the best setting, fitted on all rows
 
 
 def cross_validate(
@@ -146,7 +152,7 @@ def cross_validate(
     ]
     best = min(scores, key=lambda s: (s[2], s[0], s[1]))
     table = spark.createDataFrame(scores, "rank INT, reg_param DOUBLE, avg_rmse DOUBLE")
-    return TuningResult(table, best[0], best[1], best[2])
+    return TuningResult(table, best[0], best[1], best[2], cv_model.bestModel)
 
 
 def predict_seen(model: ALSModel, test: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph as g
+from tessera.sources import fs
 from tessera.sources.sinks import tuple_text_sink
 from tessera.sources.tables import read_table
 from tessera.sources.text import text_scan_with_file
@@ -53,6 +55,20 @@ def link_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.link_graph_profile(read_link_lines(spark, tables_dir))
 
 
+def link_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pages have each out-degree and each in-degree."""
+    return g.link_degree_distribution(g.edges_parse(read_link_lines(spark, tables_dir)))
+
+
+def pagerank_strict_trace(
+    spark: SparkSession, tables_dir: str, iterations: int = 10, state_dir: str | None = None
+) -> DataFrame:
+    """Ranks after every round over the checked link files; a line with fewer than two fields fails the job."""
+    lines = read_table(spark, tables_dir, "checked_link_lines", LINK_COLUMNS)
+    state = g.pagerank(spark, g.edges_parse_strict(lines), iterations, state_dir=state_dir)
+    return g.rank_trace(spark, state, iterations)
+
+
 def _lenient_run(spark: SparkSession, tables_dir: str, iterations: int, state_dir: str | None) -> str:
     edges = g.edges_parse(read_table(spark, tables_dir, "link_lines", ["line"]))
     return g.pagerank(spark, edges, iterations, state_dir=state_dir)
@@ -94,6 +110,8 @@ def pagerank_strict(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Strictly parsed PageRank over a DataFrame of lines; optional ``(node,rank)`` output."""
+    if output and fs.exists(spark, output):
+        raise PySparkException(message=f"{output} exists already")
     edges = g.edges_parse_strict(lines)
     state = g.pagerank(spark, edges, iterations, state_dir=state_dir)
     ranks = g.ranks_after(spark, state, iterations)
@@ -142,6 +160,14 @@ SELECT file_name, line_no, tok[1] AS src, tok[2] AS dst FROM ({LINE_TOKENS_SQL})
 
 DISTINCT_EDGES_SQL = f"SELECT DISTINCT src, dst FROM ({EDGES_SQL})"
 
+DEGREES_SQL = f"""
+WITH d AS ({DISTINCT_EDGES_SQL}),
+pages AS (SELECT page, sum(o)::BIGINT AS o, sum(i)::BIGINT AS i FROM
+          (SELECT src AS page, 1 AS o, 0 AS i FROM d UNION ALL SELECT dst, 0, 1 FROM d) GROUP BY page)
+SELECT 'out' AS direction, o AS degree, count(*) AS pages FROM pages GROUP BY o
+UNION ALL SELECT 'in', i, count(*) FROM pages GROUP BY i
+"""
+
 ADJACENCY_SQL = f"""
 SELECT src, list(dst ORDER BY dst) AS neighbors, count(*) AS out_degree FROM ({DISTINCT_EDGES_SQL}) GROUP BY src
 """

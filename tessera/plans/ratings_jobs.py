@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
+from tessera.operators.recommend import usable_for_training
 from tessera.plans import sql_text as q
-from tessera.session import join_path
+from tessera.session import join_path, saved
 from tessera.sources import fs
 from tessera.sources.tables import read_table
 
@@ -88,7 +89,15 @@ def ratings_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return r.ratings_with_titles(prepared(spark, tables_dir), movie_catalog_prepare(spark, tables_dir))
+    """Every rating of a catalogued movie with its title and genres."""
+    movies = saved(movie_catalog_prepare(spark, tables_dir), "movies")
+    return r.ratings_with_titles(prepared(spark, tables_dir), movies)
+
+
+def ratings_per_item_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and mean rating of each movie over the rows a model would learn from: ``movieId, count, mean_rating``."""
+    usable = usable_for_training(prepared(spark, tables_dir))
+    return usable.groupBy("movieId").agg(F.count(F.lit(1)).alias("count"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
 
 
 def most_active_user(spark: SparkSession, tables_dir: str) -> int | None:
@@ -202,10 +211,11 @@ FROM ratings_raw
 _CHECKED_SQL = f"""
 SELECT *, CASE WHEN u IS NULL THEN 'bad_user' WHEN m IS NULL THEN 'bad_movie'
                WHEN r IS NULL THEN 'bad_rating' WHEN r < 0.5 OR r > 5.0 THEN 'rating_out_of_range'
-               WHEN s IS NULL OR s > 9223372036854 THEN 'bad_timestamp' END AS reason
+               WHEN s IS NULL THEN 'bad_timestamp' END AS reason
 FROM (SELECT source_file, userId, movieId, rating, timestamp,
              {q.lenient_int('userId')} AS u, {q.lenient_int('movieId')} AS m,
-             {q.decimal_float('rating')} AS r, {q.digit_run('timestamp')} AS s
+             {q.decimal_float('rating')} AS r, CASE WHEN regexp_full_match({q.trim('timestamp')}, '[0-9]+')
+                  THEN least(coalesce({q.digit_run('timestamp')}, 9223372036854), 9223372036854) END AS s
       FROM ratings_raw)
 """
 
@@ -233,6 +243,11 @@ WHERE rn = 1 AND movieId IS NOT NULL
 PER_USER_SQL = f"SELECT userId, count(*) AS count FROM ({PREPARED_SQL}) GROUP BY userId"
 PER_ITEM_SQL = f"SELECT movieId, count(*) AS count FROM ({PREPARED_SQL}) GROUP BY movieId"
 
+ITEM_MEANS_SQL = f"""
+SELECT movieId, count(*) AS count, avg(rating::DOUBLE) AS mean_rating
+FROM ({PREPARED_SQL}) WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId
+"""
+
 MOST_RATED_USERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, userId ASC NULLS FIRST) AS INTEGER) AS position, userId, count
 FROM ({PER_USER_SQL}) ORDER BY count DESC, userId ASC NULLS FIRST LIMIT 20

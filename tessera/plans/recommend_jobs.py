@@ -78,6 +78,7 @@ class TrainReport(NamedTuple):
     best_reg_param: float
     test_rmse: DataFrame
     recommendations: DataFrame  # userId, movieId, rating
+    model: ALSModel
 
 
 def recommend_train(spark: SparkSession, tables_dir: str) -> TrainReport:
@@ -90,10 +91,17 @@ def train_report(ratings: DataFrame) -> TrainReport:
     train, test = rec.split_sides(ratings)
     train = train.persist()
     tuned = rec.cross_validate(train)
-    model = rec.als_fit(train, rank=tuned.best_rank, reg_param=tuned.best_reg_param)
-    rmse = rec.rmse_eval(rec.predict_seen(model, test), rec.training_mean(train))
-    recs = rec.flatten_recommendations(rec.recommend_top_n(model, 10))
-    return TrainReport(tuned.best_rank, rec.MAX_ITER, tuned.best_reg_param, rmse, recs)
+    rmse = rec.rmse_eval(rec.predict_seen(tuned.model, test), rec.training_mean(train))
+    train.unpersist()
+    recs = rec.flatten_recommendations(rec.recommend_top_n(tuned.model, 10))
+    return TrainReport(tuned.best_rank, rec.MAX_ITER, tuned.best_reg_param, rmse, recs, tuned.model)
+
+
+def recommend_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned settings with the held-out error: ``rank, max_iter, reg_param, n, rmse, baseline_rmse``."""
+    report = recommend_train(spark, tables_dir)
+    settings = (report.best_rank, "rank"), (report.best_max_iter, "max_iter"), (report.best_reg_param, "reg_param")
+    return report.test_rmse.select(*(F.lit(v).alias(c) for v, c in settings), "n", "rmse", "baseline_rmse")
 
 
 def recommend_train_job(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
@@ -128,8 +136,9 @@ def user_picks(spark: SparkSession, tables_dir: str, user: int | None = None) ->
     """A user's recommended movies with titles, beside the movies they rated highest."""
     if user is None:
         user = most_active_user(spark, tables_dir)
-    recs = recommend_train(spark, tables_dir).recommendations.where(F.col("userId") == F.lit(user))
-    picks = rec.with_titles(recs, movie_catalog_prepare(spark, tables_dir))
+    only = spark.createDataFrame([(user,)], "userId INT")
+    recs = recommend_train(spark, tables_dir).model.recommendForUserSubset(only, 10)
+    picks = rec.with_titles(rec.flatten_recommendations(recs), movie_catalog_prepare(spark, tables_dir))
     return UserPicks(picks, user_top_rated(spark, tables_dir, user))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -42,6 +42,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark))
 
 
+def saved(df: DataFrame, prefix: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the work root and read back.
+
+    A join on the result sits directly on two shuffles, so adaptive execution
+    can split a key with very many rows; it cannot where one side is a fresh
+    aggregation.
+    """
+    folder = new_work_dir(df.sparkSession, prefix)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def join_path(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for p in parts:

@@ -21,6 +21,7 @@ from tessera.operators import scoring as s
 from tessera.operators import text_index as ti
 from tessera.operators import times as t
 from tessera.session import join_path
+from tessera.sources import fs
 from tessera.sources.tables import stream_table
 from tessera.streaming.state import Snapshots, read_batches, write_batch
 
@@ -78,7 +79,12 @@ def time_api_stream(
 
 
 def run_time_api_stream(spark: SparkSession, tables_dir: str, work: str, as_of: dt.datetime | None = None) -> DataFrame:
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    """Answer all requests present now; the run time is fixed when ``work`` is first used and kept by restarts."""
+    started = join_path(work, "as_of")
+    if not fs.is_committed(spark, started):
+        now = as_of or dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(now.isoformat(),)], "as_of STRING").write.mode("overwrite").parquet(started)
+    as_of = dt.datetime.fromisoformat(spark.read.parquet(started).first().as_of)
     out = join_path(work, "responses")
     _run(time_api_stream(spark, tables_dir, out, join_path(work, "checkpoint"), as_of))
     return spark.read.parquet(out)
