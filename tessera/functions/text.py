@@ -73,6 +73,13 @@ def postings_text(doc_ids: Column) -> Column:
     )
 
 
+def postings_from_text(text: Column) -> Column:
+    """The document ids of a ``{2, 10}`` text; a text of any other form stops the query."""
+    ids = F.split(F.substring(text, 2, F.length(text) - 2), ", ").try_cast("array<bigint>")
+    wrong = F.raise_error(F.concat(F.lit("not a list of document ids: "), F.substring(text, 1, 100)))
+    return F.when(postings_text(ids) == text, ids).otherwise(wrong.cast("array<bigint>"))
+
+
 def positional_postings_text(postings: Column) -> Column:
     """``{(0,1), (2,3)}`` from an array of (doc_id, pos) structs."""
     items = F.transform(

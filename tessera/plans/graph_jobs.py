@@ -11,12 +11,14 @@ import sys
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
+from tessera.session import new_work_dir
 from tessera.sources import fs
 from tessera.sources.sinks import tuple_text_sink
 from tessera.sources.tables import read_table
-from tessera.sources.text import text_scan_with_file
+from tessera.sources.text import text_scan_with_file, tuple_text_scan
 
 LINK_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -131,6 +133,16 @@ def pagerank_strict_job(
     return pagerank_strict(spark, read_link_lines(spark, tables_dir), iterations, output, state_dir)
 
 
+def pagerank_ranks_roundtrip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Ranks of the checked link files after ten rounds, as their written ``(node,rank)`` lines say: ``node, rank``.
+
+    The lines go to ``output``, which must not exist yet, or to a new work folder.
+    """
+    output = output or new_work_dir(spark, "ranks")
+    pagerank_strict(spark, read_table(spark, tables_dir, "checked_link_lines", LINK_COLUMNS), 10, output)
+    return tuple_text_scan(spark, output).select(F.col("key").alias("node"), F.col("value").cast("double").alias("rank"))
+
+
 def main(argv: list[str] | None = None) -> None:
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 3:

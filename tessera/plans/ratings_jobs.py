@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ratings as r
 from tessera.operators.recommend import usable_for_training
 from tessera.plans import sql_text as q
-from tessera.session import join_path, saved
+from tessera.session import join_path, new_work_dir, saved
 from tessera.sources import fs
 from tessera.sources.tables import read_table
 
@@ -42,11 +42,6 @@ def ratings_quarantine(spark: SparkSession, tables_dir: str, output: str | None
     return bad
 
 
-def ratings_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current ratings table: latest usable rating of each (user, movie)."""
-    return r.latest_ratings(r.usable_ratings(read_raw(spark, tables_dir)))
-
-
 def movie_catalog_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.movie_catalog_prepare(read_catalog(spark, tables_dir))
 
@@ -194,9 +189,14 @@ class RatingsTable:
         return spark.read.parquet(self._version_path(n, "ratings"))
 
 
-def ratings_upsert_job(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
-    """Merge every not-yet-merged ratings file into the table kept at ``table_root``."""
-    return RatingsTable(spark, table_root).merge(read_raw(spark, tables_dir))
+def ratings_upsert_latest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """The latest usable rating of each (user, movie), after merging every file not merged before.
+
+    The table, the quarantined rows and the names of the merged files are kept
+    at ``table_root``, so a rerun there merges nothing; by default a new table
+    starts in the work folder.
+    """
+    return RatingsTable(spark, table_root or new_work_dir(spark, "ratings")).merge(read_raw(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- SQL statements of the results

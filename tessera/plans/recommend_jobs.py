@@ -17,9 +17,13 @@ from tessera.plans.ratings_jobs import (
     movie_catalog_prepare,
     most_active_user,
     prepared,
+    read_raw,
     user_top_rated,
 )
 
+#: Deliveries whose users count as active unless files are named.
+RECENT_FILES = 30
+
 
 def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return rec.split_sides(prepared(spark, tables_dir))
@@ -72,6 +76,34 @@ def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.recommend_top_n(model, 10)
 
 
+def active_user_picks_job(
+    spark: SparkSession,
+    tables_dir: str,
+    source_files: list[str] | None = None,
+    previous: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Ten movies for each user who appears in the deliveries ``source_files``: ``userId, movieId, rating``.
+
+    By default these are the RECENT_FILES last files by name.  Only the
+    active users are scored.  With ``output``, the recommendations table at
+    ``previous`` (if given) is written there with the active users' rows
+    replaced and all others unchanged.
+    """
+    raw = read_raw(spark, tables_dir)
+    if source_files is None:
+        last = raw.select("source_file").where("source_file is not null").distinct().orderBy(F.desc("source_file")).limit(RECENT_FILES)
+        source_files = [r.source_file for r in last.collect()]
+    active = r.ratings_prepare(raw.where(F.col("source_file").isin(source_files))).select("userId").where("userId is not null").distinct()
+    model, train, _ = _fit_default(spark, tables_dir)
+    train.unpersist()
+    picks = rec.flatten_recommendations(model.recommendForUserSubset(active, 10))
+    if output:
+        kept = spark.read.parquet(previous).join(active, "userId", "left_anti") if previous else picks.limit(0)
+        kept.select(picks.columns).unionByName(picks).write.mode("errorifexists").parquet(output)
+    return picks
+
+
 class TrainReport(NamedTuple):
     best_rank: int
     best_max_iter: int

@@ -21,6 +21,18 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def csv_scan_exact(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header as text, keeping every value as it stands in the file.
+
+    Quoted fields may hold line breaks, outer spaces stay, and a quoted empty
+    field is an empty text while an unquoted one is NULL.  Because a line
+    break may belong to a value, each file is read by one task.
+    """
+    # An unquoted empty field is read as the NULL mark, so the mark must differ from an empty text.
+    reader = spark.read.options(header="true", escape='"', multiLine="true", lineSep="\n", nullValue="\x00")
+    return reader.csv(path)
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV with a header and a declared schema; columns bind by header name.
 

@@ -282,7 +282,7 @@ def document_index_stream(
         if base is not None:
             held = snaps.read("files", base).select("file_name", "body", "modified_at")
             rows = rows.unionByName(held)
-        current = ti.current_files(rows)
+        current = ti.latest_files(rows)
         current.select("file_name", "body", "modified_at", "status").write.mode("overwrite").parquet(
             snaps.path(batch_id, "files")
         )

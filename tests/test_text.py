@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import doc_id_from_name, split_fields, split_lines, words
+from tessera.functions.text import doc_id_from_name, postings_from_text, split_fields, split_lines, words
 from tessera.operators import text_index as ti
+from tessera.plans import text_jobs
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 2, 1)
@@ -117,3 +119,25 @@ def test_index_jobs_write_sorted_text(spark, sf001, scratch_dir):
         by_file.setdefault(r["f"], []).append(r["value"].split("\t")[0].encode("utf-8"))
     assert all(v == sorted(v) for v in by_file.values())
     assert spark.read.parquet(out + "/quarantine").where("status = 'no_digits'").count() >= 1
+
+
+@pytest.mark.parametrize("most", [1, 7, 1000])
+def test_shards_of_a_word_join_to_its_postings(spark, sf001, most):
+    shards = text_jobs.positional_index_shards(spark, sf001, max_postings=most).collect()
+    assert all(1 <= len(x["postings"]) <= most and x["shard"] >= 0 for x in shards)
+    assert len({(x["word"], x["shard"]) for x in shards}) == len(shards)
+    joined: dict[str, list] = {}
+    for x in sorted(shards, key=lambda x: x["shard"]):
+        joined.setdefault(x["word"], []).extend(x["postings"])
+    assert joined == {x["word"]: x["postings"] for x in text_jobs.positional_index_job(spark, sf001).collect()}
+
+
+def test_written_index_reads_back_unchanged(spark, sf001):
+    back = sorted((x["word"], x["postings"]) for x in text_jobs.document_index_roundtrip(spark, sf001).collect())
+    assert back == sorted((x["word"], x["postings"]) for x in text_jobs.document_index_job(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("text", ["{1, x}", "{1,2}", "1, 2", "{ 1}", ""])
+def test_a_malformed_postings_text_stops_the_query(spark, text):
+    with pytest.raises(Exception, match="not a list of document ids"):
+        spark.createDataFrame([(text,)], "t STRING").select(postings_from_text(F.col("t"))).collect()
