@@ -23,7 +23,7 @@ from tessera.operators import times as t
 from tessera.session import join_path
 from tessera.sources import fs
 from tessera.sources.tables import stream_table
-from tessera.streaming.state import Snapshots, read_batches, write_batch
+from tessera.streaming.state import FoldedBatches, Snapshots, write_batch
 
 TIME_REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, path STRING, iso STRING"
 PREDICT_REQUEST_SCHEMA = (
@@ -132,6 +132,10 @@ def _foreach_batch(
 LATEST_SCHEMA = "userId INT, movieId INT, rating FLOAT, rated_at TIMESTAMP"
 
 
+def _rating_updates(spark: SparkSession, table_root: str) -> FoldedBatches:
+    return FoldedBatches(spark, join_path(table_root, "updates"), LATEST_SCHEMA, r.latest_ratings)
+
+
 def ratings_upsert_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -143,24 +147,24 @@ def ratings_upsert_stream(
     """Upsert arriving rating rows into the ratings table at ``table_root``.
 
     Each micro-batch is validated: invalid rows go to ``quarantine``, and the
-    batch's latest rating per (user, movie) goes to ``updates`` as one
-    folder per batch.  :func:`current_ratings` folds the updates by rating
-    time, so a late row with an older time never overwrites a newer rating.
+    batch's latest rating per (user, movie) goes to ``updates``, which are
+    folded by rating time, so a late row with an older time never overwrites
+    a newer rating.
     """
     raw = stream_table(spark, tables_dir, "ratings_raw", RATINGS_RAW_SCHEMA, max_files_per_trigger)
+    updates = _rating_updates(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(r.ratings_quarantine(batch), join_path(table_root, "quarantine"), batch_id)
         latest = r.latest_ratings(r.usable_ratings(batch).drop("source_file"))
-        write_batch(latest, join_path(table_root, "updates"), batch_id)
+        updates.write(latest, batch_id)
 
     return _foreach_batch(spark, raw, handle, checkpoint, available_now)
 
 
 def current_ratings(spark: SparkSession, table_root: str) -> DataFrame:
     """The ratings table: latest rating per (user, movie) over all committed updates."""
-    updates = read_batches(spark, join_path(table_root, "updates"), LATEST_SCHEMA)
-    return r.latest_ratings(updates.drop("batch_id"))
+    return _rating_updates(spark, table_root).current()
 
 
 def run_ratings_upsert_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -169,7 +173,12 @@ def run_ratings_upsert_stream(spark: SparkSession, tables_dir: str, work: str) -
     return current_ratings(spark, root)
 
 
-COUNT_SCHEMA = "movieId INT, count BIGINT"
+def _item_counts(spark: SparkSession, output: str) -> FoldedBatches:
+    def newest(updates: DataFrame) -> DataFrame:
+        latest = updates.groupBy("movieId").agg(F.max(F.struct("batch", "count")).alias("_m"))
+        return latest.select("movieId", "_m.count", "_m.batch")
+
+    return FoldedBatches(spark, output, "movieId INT, count BIGINT, batch BIGINT", newest)
 
 
 def ratings_item_counts_stream(
@@ -188,9 +197,10 @@ def ratings_item_counts_stream(
     _use_rocksdb_state(spark)
     raw = stream_table(spark, tables_dir, "ratings_raw", RATINGS_RAW_SCHEMA, max_files_per_trigger)
     counts = r.count_by(r.ratings_prepare(raw), "movieId")
+    updates = _item_counts(spark, output)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
+        .foreachBatch(lambda batch, batch_id: updates.write(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, available_now)
@@ -198,9 +208,7 @@ def ratings_item_counts_stream(
 
 def current_item_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of every movie across the committed update batches."""
-    updates = read_batches(spark, output, COUNT_SCHEMA)
-    latest = updates.groupBy("movieId").agg(F.max(F.struct("batch_id", "count")).alias("_m"))
-    return latest.select("movieId", F.col("_m.count").alias("count"))
+    return _item_counts(spark, output).current().select("movieId", "count")
 
 
 def run_ratings_item_counts_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -212,7 +220,11 @@ def run_ratings_item_counts_stream(spark: SparkSession, tables_dir: str, work: s
 # --------------------------------------------------------------------------- darts
 
 
-LABEL_COUNT_SCHEMA = "label STRING, count BIGINT"
+def _label_counts(spark: SparkSession, output: str) -> FoldedBatches:
+    def summed(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("label").agg(F.sum("count").cast("bigint").alias("count"))
+
+    return FoldedBatches(spark, join_path(output, "partials"), "label STRING, count BIGINT", summed)
 
 
 def point_counts_stream(
@@ -226,10 +238,10 @@ def point_counts_stream(
     """Inside/Outside counts as whole dart files arrive.
 
     Every micro-batch holds whole files, so validation runs on the batch;
-    the batch's label counts (invalid files quarantined) are kept per batch
-    id and summed by :func:`current_point_counts`.
+    the batch's label counts (invalid files quarantined) are kept and summed by :func:`current_point_counts`.
     """
     lines = stream_table(spark, tables_dir, "dart_lines", DART_LINES_SCHEMA, max_files_per_trigger)
+    partials = _label_counts(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(
@@ -238,14 +250,13 @@ def point_counts_stream(
             batch_id,
         )
         counts = p.point_counts(p.points_classify(p.points_parse(batch)))
-        write_batch(counts, join_path(output, "partials"), batch_id)
+        partials.write(counts, batch_id)
 
     return _foreach_batch(spark, lines, handle, checkpoint, available_now)
 
 
 def current_point_counts(spark: SparkSession, output: str) -> DataFrame:
-    partials = read_batches(spark, join_path(output, "partials"), LABEL_COUNT_SCHEMA)
-    return partials.groupBy("label").agg(F.sum("count").cast("bigint").alias("count"))
+    return _label_counts(spark, output).current()
 
 
 def run_point_counts_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import join_path
@@ -17,20 +19,55 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    return [
-        join_path(root, name)
-        for name in fs.list_subfolders(spark, root)
-        if name.startswith("batch_id=") and fs.is_committed(spark, join_path(root, name))
-    ]
+class FoldedBatches:
+    """A table kept as a few folders ``since=<a>,upto=<b>``, each holding the folded rows of batches a to b.
 
+    ``fold`` reduces the rows of several batches to the current ones and keeps
+    their columns.  A batch is written to its own folder; earlier folders that
+    hold at most twice its rows are then folded together with it.  So a small
+    batch after large ones writes little, and a reader meets only about the
+    logarithm of the table's size in folders.  A replayed batch depends on
+    earlier batches alone and writes the same folders again.
+    """
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batch folders as one table with a ``batch_id`` column."""
-    paths = committed_batches(spark, root)
-    if not paths:
-        return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
-    return spark.read.option("basePath", root).parquet(*paths)
+    def __init__(self, spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.fold = fold
+
+    def _path(self, since: int, upto: int) -> str:
+        return join_path(self.root, f"since={since:012d},upto={upto:012d}")
+
+    def folders(self, before: int | None = None) -> list[tuple[int, int]]:
+        """(since, upto) of the folders that together hold each batch (before ``before``) once, the latest first."""
+        names = [n for n in fs.list_subfolders(self.spark, self.root) if fs.is_committed(self.spark, join_path(self.root, n))]
+        spans = [(int(n[6:18]), int(n[24:])) for n in names if n.startswith("since=")]
+        found: list[tuple[int, int]] = []
+        for since, upto in sorted(spans, key=lambda s: (-s[1], s[0])):
+            if (before is None or upto < before) and (not found or upto < found[-1][0]):
+                found.append((since, upto))
+        return found
+
+    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(self._path(*s) for s in spans))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        own = (batch_id, batch_id)
+        batch.write.mode("overwrite").parquet(self._path(*own))
+        joined, rows = [own], self._read([own]).count()
+        for span in self.folders(before=batch_id):
+            size = self._read([span]).count()
+            if size > 2 * rows:
+                break
+            joined, rows = [*joined, span], rows + size
+        if len(joined) > 1:
+            self.fold(self._read(joined)).write.mode("overwrite").parquet(self._path(joined[-1][0], batch_id))
+
+    def current(self) -> DataFrame:
+        """The current rows over all batches written so far."""
+        spans = self.folders()
+        return self.fold(self._read(spans) if spans else self.spark.createDataFrame([], self.schema))
 
 
 class Snapshots:

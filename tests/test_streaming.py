@@ -8,11 +8,13 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
 from tessera.operators import times as t
 from tessera.plans import dart_jobs, ratings_jobs, scoring_jobs, text_jobs, time_jobs
 from tessera.streaming import jobs
+from tessera.streaming.state import FoldedBatches
 
 AS_OF = dt.datetime(2024, 5, 1, 12, 30, tzinfo=dt.timezone.utc)
 
@@ -97,3 +99,19 @@ def test_document_index_stream_restart(spark, sf01, scratch_dir, chunks):
     got = jobs.current_document_index(spark, root).select("word", "postings_text")
     want = text_jobs.document_index_job(spark, sf01).select("word", "postings_text")
     assert rows(got) == rows(want)
+
+
+def test_batches_fold_in_proportion_to_their_size(spark, scratch_dir):
+    def summed(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = FoldedBatches(spark, scratch_dir + "/t", "k BIGINT, n BIGINT", summed)
+    assert table.current().count() == 0
+    sizes = [1000, 3, 1, 0, 2, 900, 5]
+    for k, size in enumerate(sizes):
+        for _ in range(1 + k % 2):  # every other batch is replayed
+            table.write(spark.range(size).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n")), k)
+    # The first batch was left alone until one of its size came.
+    assert table.folders(before=5) == [(1, 4), (0, 0)]
+    assert table.folders() == [(6, 6), (0, 5)]
+    assert rows(table.current()) == [(k, sum(k < size for size in sizes)) for k in range(1000)]
