@@ -1,21 +1,20 @@
-"""Licence notices: a trained classifier reads every paragraph, and the closest known notice confirms its answer.
+"""Licence notices: a trained classifier reads every paragraph, and known notices confirm its answer.
 
-A paragraph's words and word pairs feed a multinomial logistic regression over
+Paragraphs are read in overlapping stretches, so a notice stands out in a long one
+too.  A stretch's words and word pairs feed a multinomial logistic regression over
 the licence families, "other" notices and ordinary text.  It learns from the
-notices below, alone and inside paragraphs of the corpus.  A family is reported
-only if the paragraph also holds most of one of its notices; other paragraphs
-that read like a notice are reported as unknown.
+notices below, alone and after stretches of the corpus.  Of a stretch that reads
+like a notice, each family is reported of which it holds most of a notice; if there
+is none, the notice is unknown.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import bind
@@ -62,24 +61,28 @@ NOTICES = {
     ),
 }
 FAMILIES = ["text", *NOTICES]
+#: Words that are read together, and how far apart two stretches begin.  What they share is longer than any notice above.
+STRETCH, STEP = 60, 30
 #: Documents whose paragraphs the classifier learns ordinary text from at most: those whose ids have the lowest hashes.
 MOST_SAMPLED = 400
 FEATURES = 1 << 14
-#: Share of a notice's words, weighing them equally, that a paragraph must hold to confirm its family.
+#: Share of a notice's words, weighing them equally, that a stretch must hold to confirm its family.
 LEAST_SHARED = 0.8
+#: Chance of being a notice from which a stretch is held against the known ones; an unknown notice must be the likeliest answer.
+LEAST_CHANCE = 0.05
 
 
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def terms_of(text: Column) -> Column:
-    """The words and word pairs of a text."""
-    return bind(words_of(text), lambda w: F.concat(w, F.transform(F.slice(w, 2, F.size(w)), lambda b, k: F.concat_ws(" ", w[k], b))))
+def terms_of(words: Column) -> Column:
+    """The words and word pairs of a text's words."""
+    return bind(words, lambda w: F.concat(w, F.transform(F.slice(w, 2, F.size(w)), lambda b, k: F.concat_ws(" ", w[k], b))))
 
 
-def with_terms(paragraphs: DataFrame) -> DataFrame:
-    return paragraphs.withColumn("terms", terms_of(F.col("paragraph")))
+def with_terms(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("terms", terms_of(F.col("words")))
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
@@ -88,47 +91,66 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.regexp_like("paragraph", F.lit(r"\p{L}")))
 
 
+def stretches_of(paragraphs: DataFrame) -> DataFrame:
+    """The paragraphs' columns but for the text, with ``start`` and ``words`` of each stretch; together they hold every word."""
+
+    def cut(words: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(words) / STEP).cast("int") - 2, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.struct((k * STEP).alias("start"), F.slice(words, k * STEP + 1, F.lit(STRETCH)).alias("words")))
+
+    return paragraphs.select(*(c for c in paragraphs.columns if c != "paragraph"), F.inline(bind(words_of(F.col("paragraph")), cut)))
+
+
 def trained_classifier(docs: DataFrame) -> PipelineModel:
-    """Learn from the notices, alone and after a corpus paragraph, and from the paragraphs of a bounded sample of documents."""
+    """Learn from the notices, alone and after a corpus stretch, and from the stretches of a bounded sample of documents."""
     spark = docs.sparkSession
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_SAMPLED)
-    sampled = paragraphs_of(docs.join(F.broadcast(ids), "doc_id"))
-    cues = F.regexp_like(F.lower("paragraph"), F.lit(r"licen[cs]e|copyright|rights|gpl|\bcc by"))
-    text = sampled.where(~cues).select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(10 * MOST_SAMPLED)
-    notices = spark.createDataFrame([(float(FAMILIES.index(f)), n) for f, own in NOTICES.items() for n in own], "label double, notice string")
-    some = F.broadcast(text.limit(20).withColumn("k", F.lit(1)))
-    inside = notices.withColumn("k", F.lit(1)).join(some, "k").select("label", F.concat_ws(" ", "paragraph", "notice").alias("paragraph"))
-    rows = text.select(F.lit(0.0).alias("label"), "paragraph").union(inside).union(notices.select("label", "notice"))
+    sampled = stretches_of(paragraphs_of(docs.join(F.broadcast(ids), "doc_id")))
+    cues = F.regexp_like(F.array_join("words", " "), F.lit(r"licen[cs]e|copyright|rights|gpl|\bcc by"))
+    text = sampled.where(~cues).select("words").distinct().orderBy(F.xxhash64("words")).limit(10 * MOST_SAMPLED)
+    notices = spark.createDataFrame([(float(FAMILIES.index(f)), n) for f, own in NOTICES.items() for n in own], "label double, notice string").select("label", words_of(F.col("notice")).alias("notice"))
+    # Notices stand after any number of ordinary words, as in lines of any length.
+    before = F.slice("words", F.lit(1), F.pmod(F.xxhash64("words", "notice"), F.lit(STRETCH)).cast("int"))
+    inside = notices.crossJoin(F.broadcast(text.limit(100))).select("label", F.concat(before, "notice").alias("words"))
+    rows = text.select(F.lit(0.0).alias("label"), "words").union(inside).union(notices.select("label", "notice"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    counted = hashing.transform(with_terms(rows)).select("label", "features")
+    # The sample is small and read again in every step of the fit, so one task is quickest.
+    counted = hashing.transform(with_terms(rows)).select("label", "features").coalesce(1)
     fitted = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(counted)
     return PipelineModel([hashing, fitted])
 
 
 def shared_with(family: str) -> Column:
-    """The largest share of any of the family's notices whose words and pairs the paragraph holds."""
-    notices = [terms_of(F.lit(n)) for n in NOTICES[family]]
-    shares = [F.size(F.array_intersect("terms", n)) / F.size(F.array_distinct(n)) for n in notices]
-    return reduce(F.greatest, shares) if len(shares) > 1 else shares[0]
+    """The largest share of any of the family's notices whose words and pairs the stretch holds."""
+    notices = [terms_of(words_of(F.lit(n))) for n in NOTICES[family]]
+    return F.greatest(*(F.size(F.array_intersect("terms", n)) / F.size(F.array_distinct(n)) for n in notices))
 
 
 def license_notices(docs: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """(doc_id, place, family, probability, shared): the paragraphs of ``docs`` that are licence notices.
+    """(doc_id, place, family, probability, shared): the licence families of which the paragraphs of ``docs`` hold a notice.
 
     ``family`` is a key of NOTICES, or "unknown" for a notice that no known one
-    confirms.  ``probability`` is that of being a notice at all, ``shared`` the
-    share of the closest notice of the predicted family.  Texts that are NULL,
-    empty or without letters have none.  Repeated rows give repeated results.
-    Other columns are not read.
+    confirms, unless a known one stands in the words around it.  A paragraph has
+    one row for each of its families.  ``probability`` is that of being a notice
+    at all, ``shared`` the share of the closest notice, both of the best stretch.
+    Texts that are NULL, empty or without letters have none.  Repeated rows give
+    repeated results.  Other columns are not read.
     """
     model = model or trained_classifier(docs)
-    scored = model.transform(with_terms(paragraphs_of(docs)))
-    chances = vector_to_array("probability")
-    found = scored.where("prediction > 0").select("doc_id", "place", "terms", F.col("prediction").cast("int").alias("class"), (1 - chances[0]).alias("probability"))
-    shared = F.coalesce(*(F.when(F.col("class") == k, shared_with(f)) for k, f in enumerate(FAMILIES) if k))
-    named = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("class") + 1)
-    confirmed = (F.col("shared") >= LEAST_SHARED) & (named != "other")
-    return found.withColumn("shared", shared).select("doc_id", "place", F.when(confirmed, named).otherwise("unknown").alias("family"), "probability", "shared")
+    # The number tells paragraphs apart whose documents share an id.
+    numbered = paragraphs_of(docs).withColumn("paragraph_number", F.monotonically_increasing_id())
+    scored = model.transform(with_terms(stretches_of(numbered)))
+    shares = F.array(*(F.struct(F.lit(f).alias("family"), shared_with(f).alias("shared")) for f in NOTICES))
+    chance = 1 - vector_to_array("probability")[0]
+    found = scored.where(chance >= LEAST_CHANCE).select("paragraph_number", "doc_id", "place", "start", "prediction", chance.alias("probability"), shares.alias("shares"))
+    known = found.withColumn("known", F.filter("shares", lambda s: (s.shared >= LEAST_SHARED) & (s.family != "other")))
+    # A stretch that cuts a known notice reads like an unknown one; its neighbour holds the whole notice.
+    around = Window.partitionBy("paragraph_number").orderBy("start").rangeBetween(-STEP, STEP)
+    unknown = F.array(F.struct(F.lit("unknown").alias("family"), F.array_max(F.transform("shares", lambda s: s.shared)).alias("shared")))
+    named = known.withColumn("near", F.max(F.size("known")).over(around)).withColumn("answers", F.when(F.col("near") > 0, F.col("known")).when(F.col("prediction") > 0, unknown))
+    answers = named.select("paragraph_number", "doc_id", "place", "probability", F.inline("answers"))
+    best = answers.groupBy("paragraph_number", "doc_id", "place", "family").agg(F.max("probability").alias("probability"), F.max("shared").alias("shared"))
+    return best.select("doc_id", "place", "family", "probability", "shared")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

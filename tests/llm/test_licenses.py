@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tessera.llm.licenses import license_notices, trained_classifier
+from tessera.llm.licenses import NOTICES, STEP, STRETCH, license_notices, trained_classifier
 
 
 def test_notices_of_the_table_are_found(spark, sf01):
@@ -17,6 +17,26 @@ def test_notices_of_the_table_are_found(spark, sf01):
     assert len(found - want) <= 0.02 * len(want)
 
 
+def test_notices_in_long_lines_are_found(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    model = trained_classifier(docs)
+    text = " ".join(r.text for r in docs.where("not regexp_like(lower(text), 'licen|rights|gpl|cc by')").orderBy("doc_id").limit(40).collect()).split()
+    notices = {f: own for f, own in NOTICES.items() if f != "other"}
+    assert len(text) > 3000 and max(len(n.split()) for own in notices.values() for n in own) <= STRETCH - STEP
+    # Lines made up for the test: each notice after, between and before ordinary words.
+    rows, want = [], set()
+    for family, own in notices.items():
+        for notice in own:
+            for before, after in ((1000, 0), (500, 517), (0, 2000), (2999, 1)):
+                want.add((len(rows), family))
+                rows.append((len(rows), " ".join([*text[:before], notice, *text[:after]])))
+    both = " ".join([*text[:300], NOTICES["mit"][0], NOTICES["apache"][0], *text[:300], NOTICES["gpl"][0]])
+    want |= {(len(rows), f) for f in ("mit", "apache", "gpl")}
+    rows += [(len(rows), both), (len(rows) + 1, " ".join(text[:3000]))]
+    found = [(r.doc_id, r.family) for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()]
+    assert sorted(found) == sorted(want)
+
+
 def test_other_wordings_and_odd_rows(spark, sf01):
     model = trained_classifier(spark.read.parquet(f"{sf01}/documents.parquet"))
     rows = [
