@@ -21,57 +21,57 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tessera.llm.tokenizer_files import WHITE, read_definition
+from tessera.llm.tokenizer_files import WHITE, byte_letters, read_definition
 from tessera.sources.tables import read_table
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-#: Pieces whose counts a worker remembers; it starts afresh beyond that, so its memory is bounded.
-MEMO_PIECES = 500_000
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
+#: How byte-level tokenizers cut a text before merging.
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class PieceCounter:
-    """Counts the tokens of texts by their pieces, each distinct piece encoded once."""
+class TokenCounter:
+    """Counts the tokens of texts as the tokenizers library does with the same definition.
+
+    The definition's merges are handed to tiktoken, which gives the same tokens
+    in a third of the time.
+    """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
         before = settings["pre_tokenizer"] or {}
         if settings["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
             raise ValueError("only byte-level tokenizers without a normalizer or an added first space are supported")
-        self.tokenizer = Tokenizer.from_str(definition)
-        marks = [re.escape(t["content"]) for t in settings["added_tokens"]]
-        self.marks = re.compile(f"({'|'.join(marks)})") if marks else None
+        byte = {letter: b for b, letter in byte_letters().items()}
+        added = {t["content"] for t in settings["added_tokens"]}
+        entries = {bytes(map(byte.__getitem__, t)): i for t, i in settings["model"]["vocab"].items() if t not in added}
+        merged = [entries[bytes(map(byte.__getitem__, "".join(pair)))] for pair in settings["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("only vocabularies in the order of their merges are supported")
+        self.encoding = tiktoken.Encoding("merges", pat_str=WORD, mergeable_ranks=entries, special_tokens={})
+        self.sizes = np.zeros(max(entries.values()) + 1, np.int64)
+        self.sizes[list(entries.values())] = list(map(len, entries))
+        self.marks = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         #: So much text after a boundary must be seen to know that it is one: white space before an added token is cut differently.
-        self.ahead = max([1, *(len(t["content"]) for t in settings["added_tokens"])])
-        self.memo: dict[str, int] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        """The text cut where no merge can cross; strings of added tokens stand alone."""
-        if self.marks is None or not self.marks.search(text):
-            return PIECE.findall(text)
-        return [p for k, part in enumerate(self.marks.split(text)) for p in ([part] if k % 2 else PIECE.findall(part))]
-
-    def counts(self, pieces: list[str]) -> list[int]:
-        """The number of tokens of each piece."""
-        memo = self.memo
-        found = list(map(memo.get, pieces))
-        if None in found:
-            if len(memo) > MEMO_PIECES:
-                memo.clear()
-            new = list({p for p in pieces if p not in memo})
-            memo.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            found = [memo[p] for p in pieces]
-        return found
+        self.ahead = max([1, *map(len, added)])
+
+    def parts(self, text: str) -> list[str]:
+        """The text cut around strings of added tokens, which stand at the odd places."""
+        return self.marks.split(text) if self.marks is not None else [text]
+
+    def tokens(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
     def count(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
         if len(text) <= chunk:
-            return sum(self.counts(self.pieces(text)))
+            return sum(1 if k % 2 else len(self.tokens(part)) for k, part in enumerate(self.parts(text)))
         total, start, end = 0, 0, chunk
         left = self.boundaries(text, start, end)
         while end < len(text):
@@ -94,13 +94,24 @@ class PieceCounter:
 
     def boundaries(self, text: str, start: int, end: int) -> dict[int, int]:
         """Tokens before each piece start of text[start:end] and before its end."""
-        pieces = self.pieces(text[start:end])
-        return dict(zip(accumulate(map(len, pieces), initial=start), accumulate(self.counts(pieces), initial=0)))
+        found, before = {start: 0}, 0
+        for k, part in enumerate(self.parts(text[start:end])):
+            if k % 2:
+                start, before = start + len(part), before + 1
+                found[start] = before
+                continue
+            pieces = PIECE.findall(part)
+            token_ends = np.cumsum(self.sizes[self.tokens(part)])
+            piece_ends = np.cumsum([len(p.encode()) for p in pieces], dtype=np.int64)
+            counts = before + np.searchsorted(token_ends, piece_ends, "right")
+            found |= zip(accumulate(map(len, pieces), initial=start), [before, *counts.tolist()])
+            start, before = start + len(part), before + len(token_ends)
+        return found
 
 
 @lru_cache(maxsize=2)
-def piece_counter(definition: str) -> PieceCounter:
-    return PieceCounter(definition)
+def token_counter(definition: str) -> TokenCounter:
+    return TokenCounter(definition)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
@@ -115,7 +126,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = CHUNK_
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = piece_counter(definition.value)
+        counter = token_counter(definition.value)
         for batch in batches:
             tokens = [counter.count(t.as_py(), chunk_chars, overlap_chars) if t.is_valid else 0 for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])

@@ -100,7 +100,7 @@ def judged_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     fit = F.struct(F.length("rule").alias("length"), "rule", "verdict")
     fits = fitting.groupBy("address").agg(F.max(F.when(F.col("site"), fit)).alias("site"), F.max(F.when(~F.col("site"), fit)).alias("pattern"))
     verdict = F.coalesce("site.verdict", "pattern.verdict", F.lit("allow"))
-    return parts.join(saved(fits, "url-fits"), "address", "left").select(
+    return parts.join(saved(fits, "url-fits").hint("merge"), "address", "left").select(
         "page_id", "host", "path", F.col("site.rule").alias("rule"), verdict.alias("verdict"), F.col("pattern.rule").alias("pattern")
     )
 

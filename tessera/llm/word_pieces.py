@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tokenizer_files import WHITE, read_definition
+from tessera.llm.tokenizer_files import WHITE, byte_letters, read_definition
 from tessera.sources.tables import read_table
 
 #: Words whose encodings a worker remembers; it starts afresh beyond that, so its memory is bounded.
@@ -33,13 +33,6 @@ WORD_END = "</w>"
 SPACED = re.compile(f"[^{WHITE}]+")
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte: itself if printable in Latin-1, else one from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = (b for b in range(256) if b not in printable)
-    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(rest)}
-
-
 class WordEncoder:
     """Encodes texts as the tokenizers library does with the same definition."""
 

@@ -6,7 +6,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from tessera.llm.token_counts import PieceCounter, count_tokens
+from tessera.llm.token_counts import TokenCounter, count_tokens
 from tessera.llm.tokenizer_files import read_definition
 
 FILE = "byte_bpe_50k.json"
@@ -16,7 +16,7 @@ SCRAPS = ["a", "bé", " ", "  ", "\n", "\t", "'s", "it", "<|endoftext|>", "<|end
 
 def test_any_chunking_gives_the_library_count():
     definition = read_definition(FILE)
-    counter, library = PieceCounter(definition), Tokenizer.from_str(definition)
+    counter, library = TokenCounter(definition), Tokenizer.from_str(definition)
     rng = random.Random(3)
     for _ in range(3000):
         text = "".join(rng.choices(SCRAPS, k=rng.randint(0, 60)))
@@ -25,9 +25,9 @@ def test_any_chunking_gives_the_library_count():
 
 
 def test_one_endless_word_is_counted_whole():
-    counter = PieceCounter(read_definition(FILE))
+    counter = TokenCounter(read_definition(FILE))
     text = "xyz" * 5000
-    assert counter.count(text, 100, 10) == len(counter.tokenizer.encode(text).ids)
+    assert counter.count(text, 100, 10) == len(Tokenizer.from_str(read_definition(FILE)).encode(text).ids)
 
 
 def test_odd_rows(spark):
