@@ -4,8 +4,8 @@ Every new word is first cut greedily into the longest vocabulary entries.  Such
 a proposal is the true encoding exactly when every entry encodes to itself and
 every two neighbours stay apart when the two are encoded together: the first
 merge that crosses a border would involve only the two entries beside it.  The
-checks of all neighbours in a batch run as one vectorised look-up of the
-distinct pairs.  Only words with a failing pair go through exact merging.
+checks of all neighbours in a batch run together, as array operations.  Only
+words with a failing pair go through exact merging.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.tokenizer_files import WHITE, byte_letters, read_definition
 from tessera.sources.tables import read_table
@@ -30,6 +33,8 @@ MEMO_WORDS = 600_000
 #: Texts encoded at a time, so that a batch of long texts stays small.
 TEXTS_AT_A_TIME = 200
 WORD_END = "</w>"
+#: Stands for the word end while entries are looked up; no letter of a byte is written like this.
+END = "\n"
 SPACED = re.compile(f"[^{WHITE}]+")
 
 
@@ -48,9 +53,28 @@ class WordEncoder:
         self.ids = dict(model["vocab"])
         self.names = {i: t for t, i in (self.ids | self.marks).items()}
         self.rank = {tuple(m): k for k, m in enumerate(model["merges"])}
-        self.longest = max(map(len, self.ids))
         self.letters = byte_letters()
-        self.apart: dict[int, bool] = {}
+        self.library = Tokenizer.from_str(definition)
+        #: Finds the longest entries from left to right; END stands for the word end.
+        self.entries = ahocorasick.Automaton()
+        for entry, i in self.ids.items():
+            text = entry.replace(WORD_END, END)
+            self.entries.add_word(text, (i << 16) + len(text))
+        self.entries.make_automaton()
+        size = max(self.names) + 1
+        self.ends = [self.names.get(i, "").endswith(WORD_END) for i in range(size)]
+        merges = np.array([[self.ids[a], self.ids[b], self.ids[a + b]] for a, b in self.rank])
+        #: For each entry the rank of the merge that makes it (-1 for letters), and the two entries that it is made of.
+        self.made, self.head, self.tail = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        self.made[merges[:, 2]], self.head[merges[:, 2]], self.tail[merges[:, 2]] = np.arange(len(merges)), merges[:, 0], merges[:, 1]
+        pairs = merges[:, 0] * size + merges[:, 1]
+        self.by_pair = np.argsort(pairs)
+        self.pairs = pairs[self.by_pair]
+        #: Whether each entry's text encodes to just this entry.
+        self.whole = self.made < 0
+        alone = self.stay_apart(merges[:, 0], merges[:, 1], np.arange(len(merges)))
+        for (left, right, entry), good in zip(merges.tolist(), alone.tolist()):
+            self.whole[entry] = good and self.whole[left] and self.whole[right]
         #: For each word seen its ids, as the bytes of 32-bit integers, and the text that they decode to.
         self.word_ids: dict[str, bytes] = {}
         self.word_texts: dict[str, str] = {}
@@ -76,46 +100,73 @@ class WordEncoder:
                 ranks[at] = rank((symbols[at], symbols[at + 1]), none)
         return [self.ids[s] for s in symbols]
 
-    def propose(self, letters: str) -> list[int]:
-        """Longest vocabulary entries from left to right; the last letter carries the word end."""
-        found, at, end, ids = [], 0, len(letters), self.ids
-        while at < end:
-            entry = ids.get(letters[at:] + WORD_END)
-            if entry is not None:
-                found.append(entry)
-                break
-            stop = min(end - 1, at + self.longest)
-            while (entry := ids.get(letters[at:stop])) is None:
-                stop -= 1
-            found.append(entry)
-            at = stop
-        return found
-
-    def stay_apart(self, pair: int) -> bool:
-        """Whether two entries, encoded together, give just these two; an entry paired with itself alone is checked alone."""
-        left, right = divmod(pair, len(self.names) + 1)
-        entries = [left - 1, right] if left else [right]
-        return self.merge([s for e in entries for s in self.symbols(self.names[e])]) == entries
-
-    def encode_units(self, units: list[str]) -> dict[str, list[int]]:
-        """The ids of distinct words, already split and in lower case."""
+    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest vocabulary entries of each word from left to right, the word of each entry, and which words they cover to the end."""
+        text = END.join(words) + END
+        found = np.fromiter(chain.from_iterable(self.entries.iter_long(text)), np.int64).reshape(-1, 2)
+        ends = np.cumsum([len(x) + 1 for x in words])
+        owner = np.searchsorted(ends, found[:, 0], "right")
+        covered = np.bincount(owner, found[:, 1] & 0xFFFF, len(words)) == np.diff(ends, prepend=0)
+        return found[:, 1] >> 16, owner, covered
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """For each two entries whether no merge ranked below ``before`` joins what stands at the border of their texts.
+
+        Both entries are taken apart again, the later merge first, and at each
+        step the two parts at the border must not have a merge that would have
+        come sooner.
+        """
+        apart, at = np.ones(len(left), bool), np.arange(len(left))
+        while len(at):
+            pair = left * len(self.made) + right
+            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            joins = (self.pairs[place] == pair) & (self.by_pair[place] < before)
+            apart[at[joins]] = False
+            on = ~joins & (np.maximum(self.made[left], self.made[right]) >= 0)
+            at, left, right = at[on], left[on], right[on]
+            # Of equal merges the left one comes first, so the right one is undone first, and the border's own merge would precede it.
+            undo_right = self.made[right] >= self.made[left]
+            before = np.where(undo_right, self.made[right] + 1, self.made[left])
+            left, right = np.where(undo_right, left, self.tail[left]), np.where(undo_right, self.head[right], right)
+        return apart
+
+    def encode_units(self, units: list[str]) -> dict[str, tuple[bytes, str]]:
+        """For distinct words, already split and in lower case, their ids and the text that these decode to."""
         if not units:
             return {}
         letters = [u.encode().decode("latin-1").translate(self.letters) for u in units]
-        proposed = [self.propose(x) for x in letters]
-        lengths = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        right = np.fromiter((i for ids in proposed for i in ids), np.int64, int(lengths.sum()))
-        first = np.cumsum(lengths) - lengths
-        left = np.concatenate([[0], right[:-1] + 1])
-        left[first] = 0
-        pairs, where = np.unique(left * (len(self.names) + 1) + right, return_inverse=True)
-        for pair in pairs.tolist():
-            if pair not in self.apart:
-                self.apart[pair] = self.stay_apart(pair)
-        good = np.fromiter(map(self.apart.__getitem__, pairs.tolist()), bool, len(pairs))[where]
-        for k in np.flatnonzero(~np.logical_and.reduceat(good, first)).tolist():
-            proposed[k] = self.merge(self.symbols(letters[k] + WORD_END))
-        return dict(zip(units, proposed))
+        ids, owner, good = self.propose(letters)
+        beside = np.flatnonzero(owner[1:] == owner[:-1])
+        apart = self.stay_apart(ids[beside], ids[beside + 1], np.full(len(beside), len(self.rank)))
+        good[owner[beside[~apart]]] = False
+        good[owner[~self.whole[ids]]] = False
+        merged = dict(zip(np.flatnonzero(~good).tolist(), self.merge_all([(units[k], letters[k]) for k in np.flatnonzero(~good).tolist()])))
+        names, stored = list(map(self.names.__getitem__, ids.tolist())), ids.astype(np.int32).tobytes()
+        starts = np.searchsorted(owner, np.arange(len(units) + 1)).tolist()
+        found = {}
+        for k, unit in enumerate(units):
+            exact = merged.get(k)
+            if exact is None:
+                found[unit] = stored[4 * starts[k] : 4 * starts[k + 1]], " ".join(names[starts[k] : starts[k + 1]])
+            else:
+                found[unit] = np.array(exact, np.int32).tobytes(), self.decode(exact)
+        return found
+
+    def merge_all(self, words: list[tuple[str, str]]) -> list[list[int]]:
+        """Exact BPE of (word, its letters).  The library merges them together, and the word ends tell them apart again.
+
+        Words that normalising would change once more are merged here.
+        """
+        steady = [w.isascii() or self.normalised(w) == w for w, _ in words]
+        found = [[] if s else self.merge(self.symbols(x + WORD_END)) for s, (_, x) in zip(steady, words)]
+        plain = (f for f, s in zip(found, steady) if s)
+        ids = self.library.encode_batch_fast([" ".join(w for s, (w, _) in zip(steady, words) if s)], add_special_tokens=False)[0].ids
+        word = next(plain, None)
+        for i in ids:
+            word.append(i)
+            if self.ends[i]:
+                word = next(plain, None)
+        return found
 
     def normalised(self, text: str) -> str:
         """Composed letters in lower case, each letter on its own (so a capital sigma never becomes a final one)."""
@@ -133,15 +184,16 @@ class WordEncoder:
     def encode_all(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
         """The ids of each text and the text that they decode to."""
         split = [self.words(t) for t in texts]
-        if len(self.word_ids) > MEMO_WORDS or len(self.apart) > 2 * MEMO_WORDS:
+        if len(self.word_ids) > MEMO_WORDS:
             self.word_ids.clear()
             self.word_texts.clear()
-            self.apart.clear()
-        new = {w: self.units.findall(w) for w in set().union(*split) - self.word_ids.keys() - self.marks.keys()}
+        new = {w: self.units.findall(w) for w in set().union(*split) if w not in self.word_ids and w not in self.marks}
         units = self.encode_units(list({u for found in new.values() for u in found}))
-        for word, ids in [*((w, [i for u in found for i in units[u]]) for w, found in new.items()), *((m, [i]) for m, i in self.marks.items())]:
-            self.word_ids[word] = np.array(ids, np.int32).tobytes()
-            self.word_texts[word] = self.decode(ids)
+        for word, found in new.items():
+            ids, texts = zip(*map(units.__getitem__, found)) if found else ((), ())
+            self.word_ids[word], self.word_texts[word] = b"".join(ids), " ".join(texts)
+        for mark, i in self.marks.items():
+            self.word_ids[mark], self.word_texts[mark] = np.array([i], np.int32).tobytes(), mark
         for words in split:
             yield np.frombuffer(b"".join(map(self.word_ids.__getitem__, words)), np.int32), " ".join(map(self.word_texts.__getitem__, words))
 
