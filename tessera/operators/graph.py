@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_fields, unicode_tokens
-from tessera.operators.rows import rows_where
+from tessera.operators.rows import in_shards, rows_where
 from tessera.session import join_path, new_work_dir
 from tessera.sources import fs
 
@@ -107,6 +107,15 @@ def adjacency_list(edges: DataFrame) -> DataFrame:
     )
 
 
+def adjacency_shards(edges: DataFrame, max_neighbors: int) -> DataFrame:
+    """The adjacency lists in rows of at most ``max_neighbors`` targets: ``src, shard, neighbors``.
+
+    A hub's list spreads over many rows and tasks; joined in ascending shard
+    order they are its list in :func:`adjacency_list`.
+    """
+    return in_shards(edges_distinct(edges), "src", ["dst"], F.col("dst"), max_neighbors, "neighbors")
+
+
 def rank_init(edges: DataFrame) -> DataFrame:
     """Starting rank 1.0 for every node with an out-edge: ``node, rank``."""
     return edges.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))

@@ -9,16 +9,18 @@ setting) come back to the driver.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.rows import rows_where
-from tessera.session import ensure_checkpoint_dir
+from tessera.operators.rows import numbered, rows_where
+from tessera.session import ensure_checkpoint_dir, saved
 
 # Tuning grid: latent ranks and regularisation strengths, 10 iterations each.
 GRID_RANKS = [10, 50, 100, 150]
@@ -111,7 +113,6 @@ class TuningResult(NamedTuple):
     best_rank: int
     best_reg_param: float
     best_rmse: float
-    model: ALSModel  # the best setting, fitted on all rows
 
 
 def cross_validate(
@@ -128,7 +129,8 @@ def cross_validate(
     Folds come from a hash of the key, so repeated pairs share a fold and the
     assignment is reproducible.  Rows whose user or movie is missing from
     the fitting folds are dropped before scoring.  Ties on the best score go
-    to the smaller rank, then the smaller reg_param.
+    to the smaller rank, then the smaller reg_param.  No model is kept: fit the
+    winner with :func:`als_fit` where one is needed.
     """
     spark = train.sparkSession
     fold = F.floor(key_hash(seed, F.lit("fold"), F.col("userId"), F.col("movieId")) * F.lit(folds)).cast("int")
@@ -136,23 +138,17 @@ def cross_validate(
     als = als_estimator(spark, max_iter=max_iter, seed=seed)
     grid = ParamGridBuilder().addGrid(als.rank, ranks).addGrid(als.regParam, reg_params).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=als,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=seed,
-    )
-    cv_model = cv.fit(data)
-    scores = [
-        (int(pm[als.rank]), float(pm[als.regParam]), float(m))
-        for pm, m in zip(grid, cv_model.avgMetrics)
-    ]
+    errors = [0.0] * len(grid)
+    with ThreadPool(parallelism) as threads:
+        for k in range(folds):
+            fitting, held = data.where(F.col("fold") != k).persist(), data.where(F.col("fold") == k).persist()
+            fit = inheritable_thread_target(spark)(lambda params: evaluator.evaluate(als.fit(fitting, params).transform(held)))
+            errors = [a + b for a, b in zip(errors, threads.map(fit, grid, chunksize=1))]
+            fitting.unpersist()
+            held.unpersist()
+    scores = [(int(pm[als.rank]), float(pm[als.regParam]), error / folds) for pm, error in zip(grid, errors)]
     best = min(scores, key=lambda s: (s[2], s[0], s[1]))
-    table = spark.createDataFrame(scores, "rank INT, reg_param DOUBLE, avg_rmse DOUBLE")
-    return TuningResult(table, best[0], best[1], best[2], cv_model.bestModel)
+    return TuningResult(spark.createDataFrame(scores, "rank INT, reg_param DOUBLE, avg_rmse DOUBLE"), *best)
 
 
 def predict_seen(model: ALSModel, test: DataFrame) -> DataFrame:
@@ -191,3 +187,61 @@ def flatten_recommendations(recs: DataFrame) -> DataFrame:
 def with_titles(recs_flat: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendations of catalogued movies with title and genres: ``movieId, userId, rating, title, genres``."""
     return recs_flat.join(movies, "movieId").select("movieId", "userId", "rating", "title", "genres")
+
+
+# --------------------------------------------------------------------------- lists of unseen movies
+
+
+def unseen_top_n(model: ALSModel, history: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best movies for each of ``users`` that are not in the user's ``history``: ``userId, movieId, rating``.
+
+    ``history`` holds distinct ``userId, movieId``.  A user with h movies finds
+    their list among the best n + h.  So users are scored in groups of similar
+    h, each group asking for just enough movies, and what they have is removed.
+    """
+    had = history.join(users.select("userId"), "userId", "left_semi")
+    sizes = users.select("userId").join(had.groupBy("userId").agg(F.count(F.lit(1)).alias("h")), "userId", "left").na.fill(0)
+    group = F.when(F.col("h") > 0, F.ceil(F.log2("h"))).otherwise(0).cast("int")
+    grouped = saved(sizes.select("userId", group.alias("group")), "history-sizes")
+    lists = None
+    for row in grouped.select("group").distinct().orderBy("group").collect():  # 32 groups at most
+        mine = grouped.where(F.col("group") == row.group).select("userId")
+        scored = flatten_recommendations(model.recommendForUserSubset(mine, n + 2**row.group))
+        lists = scored if lists is None else lists.union(scored)
+    if lists is None:
+        lists = had.withColumn("rating", F.lit(0.0).cast("float")).limit(0)
+    order = Window.partitionBy("userId").orderBy(F.desc("rating"), "movieId")
+    unseen = lists.join(had, ["userId", "movieId"], "left_anti").withColumn("place", F.row_number().over(order))
+    return unseen.where(F.col("place") <= n).drop("place")
+
+
+def ranking_eval(model: ALSModel, train: DataFrame, test: DataFrame, n: int = 10) -> DataFrame:
+    """How many of the listed movies the users went on to rate: ``method, users, listed, hits, precision``.
+
+    Judged are the users with rows in both ``train`` and ``test``.  Each gets up
+    to ``n`` movies that they have no training row for: by predicted score
+    ("model"), and by number of training rows, ties to the smaller id
+    ("popular").  A hit is a listed movie with a test row of the user.
+
+    The popular lists are never written out.  With all movies in order of
+    popularity, a user's list ends n places on, and one more for each of their
+    own movies passed on the way; a test movie is listed if it stands before that.
+    """
+    history = saved(train.select("userId", "movieId").distinct(), "ranking-history")
+    wanted = saved(test.select("userId", "movieId").distinct().join(history, ["userId", "movieId"], "left_anti"), "ranking-wanted")
+    judged = saved(test.select("userId").distinct().join(history, "userId", "left_semi"), "ranking-users")
+    counts = train.groupBy("movieId").agg(F.count(F.lit(1)).alias("count"))
+    places = saved(numbered(counts, [F.desc("count"), F.asc("movieId")], "place").select("movieId", "place"), "ranking-places")
+
+    own = history.join(judged, "userId", "left_semi").join(places, "movieId")
+    passed = F.col("place") < n + F.row_number().over(Window.partitionBy("userId").orderBy("place"))
+    ends = own.select("userId", passed.alias("passed")).groupBy("userId").agg((n + F.count_if("passed")).alias("end"), F.count(F.lit(1)).alias("h"))
+    movies = places.count()
+    popular_hits = wanted.join(places, "movieId").join(ends, "userId").where(F.col("place") <= F.col("end")).agg(F.count(F.lit(1)).alias("hits"))
+    popular = ends.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.sum(F.least(F.lit(n), movies - F.col("h"))), F.lit(0)).alias("listed")).join(popular_hits)
+
+    lists = saved(unseen_top_n(model, history, judged, n), "ranking-lists")
+    model_hits = lists.join(wanted, ["userId", "movieId"], "left_semi").agg(F.count(F.lit(1)).alias("hits"))
+    learned = judged.agg(F.count(F.lit(1)).alias("users")).join(lists.agg(F.count(F.lit(1)).alias("listed"))).join(model_hits)
+    both = learned.select(F.lit("model").alias("method"), "*").unionByName(popular.select(F.lit("popular").alias("method"), "*"))
+    return both.withColumn("precision", F.try_divide(F.col("hits").cast("double"), F.col("listed")))

@@ -45,6 +45,11 @@ def adjacency_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.adjacency_list(g.edges_parse(read_link_lines(spark, tables_dir)))
 
 
+def adjacency_list_shards(spark: SparkSession, tables_dir: str, max_neighbors: int = 1000) -> DataFrame:
+    """The adjacency lists in rows of bounded size, however many links a hub has: ``src, shard, neighbors``."""
+    return g.adjacency_shards(g.edges_parse(read_link_lines(spark, tables_dir)), max_neighbors)
+
+
 def rank_init(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.rank_init(g.edges_parse(read_link_lines(spark, tables_dir)))
 

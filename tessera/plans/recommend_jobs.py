@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as r
 from tessera.operators import recommend as rec
+from tessera.operators.together import rated_together
+from tessera.session import saved
 from tessera.sources.csv import csv_scan
 from tessera.plans.ratings_jobs import (
     PREPARED_SQL,
@@ -35,7 +37,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_default(spark: SparkSession, tables_dir: str) -> tuple[ALSModel, DataFrame, DataFrame]:
     train, test = _sides(spark, tables_dir)
-    train = train.persist()
+    train = saved(train, "training-rows")
     return rec.als_fit(train), train, test
 
 
@@ -48,13 +50,13 @@ def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated RMSE of every grid point: ``rank, reg_param, avg_rmse``."""
     train, _ = _sides(spark, tables_dir)
-    return rec.cross_validate(train.persist()).scores
+    return rec.cross_validate(train).scores
 
 
 def als_best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grid point with the lowest cross-validated RMSE: ``rank, max_iter, reg_param, avg_rmse``."""
     train, _ = _sides(spark, tables_dir)
-    t = rec.cross_validate(train.persist())
+    t = rec.cross_validate(train)
     return spark.createDataFrame(
         [(t.best_rank, rec.MAX_ITER, t.best_reg_param, t.best_rmse)],
         "rank INT, max_iter INT, reg_param DOUBLE, avg_rmse DOUBLE",
@@ -71,6 +73,17 @@ def rmse_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.rmse_eval(rec.predict_seen(model, test), rec.training_mean(train))
 
 
+def recommend_ranking_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether users rate the movies that the model lists more often than simply the most rated ones."""
+    model, train, test = _fit_default(spark, tables_dir)
+    return rec.ranking_eval(model, train, test)
+
+
+def movies_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """"Also watched": the ten movies that share the most raters with each movie."""
+    return rated_together(prepared(spark, tables_dir))
+
+
 def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = _fit_default(spark, tables_dir)
     return rec.recommend_top_n(model, 10)
@@ -95,8 +108,7 @@ def active_user_picks_job(
         last = raw.select("source_file").where("source_file is not null").distinct().orderBy(F.desc("source_file")).limit(RECENT_FILES)
         source_files = [r.source_file for r in last.collect()]
     active = r.ratings_prepare(raw.where(F.col("source_file").isin(source_files))).select("userId").where("userId is not null").distinct()
-    model, train, _ = _fit_default(spark, tables_dir)
-    train.unpersist()
+    model, _, _ = _fit_default(spark, tables_dir)
     picks = rec.flatten_recommendations(model.recommendForUserSubset(active, 10))
     if output:
         kept = spark.read.parquet(previous).join(active, "userId", "left_anti") if previous else picks.limit(0)
@@ -123,10 +135,11 @@ def train_report(ratings: DataFrame) -> TrainReport:
     train, test = rec.split_sides(ratings)
     train = train.persist()
     tuned = rec.cross_validate(train)
-    rmse = rec.rmse_eval(rec.predict_seen(tuned.model, test), rec.training_mean(train))
+    model = rec.als_fit(train, tuned.best_rank, reg_param=tuned.best_reg_param)
+    rmse = rec.rmse_eval(rec.predict_seen(model, test), rec.training_mean(train))
     train.unpersist()
-    recs = rec.flatten_recommendations(rec.recommend_top_n(tuned.model, 10))
-    return TrainReport(tuned.best_rank, rec.MAX_ITER, tuned.best_reg_param, rmse, recs, tuned.model)
+    recs = rec.flatten_recommendations(rec.recommend_top_n(model, 10))
+    return TrainReport(tuned.best_rank, rec.MAX_ITER, tuned.best_reg_param, rmse, recs, model)
 
 
 def recommend_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +166,8 @@ def recommend_train_job(spark: SparkSession, tables_dir: str, show: bool = False
 def recommendations_with_titles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every user's recommendations with catalogue fields; written as a table to ``output`` if given."""
     recs = recommend_train(spark, tables_dir).recommendations
-    table = rec.with_titles(recs, movie_catalog_prepare(spark, tables_dir))
+    # Written first, so that the join can split a movie that very many users are recommended.
+    table = rec.with_titles(recs, saved(movie_catalog_prepare(spark, tables_dir), "movies"))
     if output:
         table.write.mode("errorifexists").parquet(output)
     return table
@@ -220,3 +234,25 @@ SELECT userId, movieId, rating,
             THEN 'train' ELSE 'test' END AS split
 FROM ({PREPARED_SQL}) WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
 """
+
+TOGETHER_SQL = f"""
+WITH rated AS (SELECT DISTINCT userId, movieId FROM ({PREPARED_SQL}) WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL),
+shared AS (SELECT a.movieId, b.movieId AS other_movieId, count(*) AS users FROM rated a JOIN rated b USING (userId) WHERE a.movieId <> b.movieId GROUP BY ALL),
+listed AS (SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY users DESC, other_movieId) AS position FROM shared)
+SELECT movieId, CAST(position AS INTEGER) AS position, other_movieId, users FROM listed WHERE position <= 10
+"""
+
+#: Of the ranking evaluation the row that does not depend on the model.
+POPULAR_RANKING_SQL = f"""
+WITH split AS ({SPLIT_SQL}),
+train AS (SELECT DISTINCT userId, movieId FROM split WHERE split = 'train'),
+test AS (SELECT DISTINCT userId, movieId FROM split WHERE split = 'test'),
+judged AS (SELECT DISTINCT userId FROM test WHERE userId IN (SELECT userId FROM train)),
+places AS (SELECT movieId, row_number() OVER (ORDER BY count(*) DESC, movieId) AS place FROM split WHERE split = 'train' GROUP BY movieId),
+unseen AS (SELECT userId, movieId, row_number() OVER (PARTITION BY userId ORDER BY place) AS n
+           FROM judged CROSS JOIN places ANTI JOIN train USING (userId, movieId)),
+listed AS (SELECT l.*, t.movieId IS NOT NULL AS hit FROM unseen l LEFT JOIN test t USING (userId, movieId) WHERE n <= 10)
+SELECT 'popular' AS method, (SELECT count(*) FROM judged) AS users, count(*) AS listed, count(*) FILTER (WHERE hit) AS hits,
+       count(*) FILTER (WHERE hit)::DOUBLE / nullif(count(*), 0) AS precision
+FROM listed
+"""

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.text import doc_id_from_name, postings_text
 from tessera.operators import points as p
 from tessera.operators import ratings as r
 from tessera.operators import scoring as s
@@ -23,7 +24,7 @@ from tessera.operators import times as t
 from tessera.session import join_path
 from tessera.sources import fs
 from tessera.sources.tables import stream_table
-from tessera.streaming.state import FoldedBatches, Snapshots, write_batch
+from tessera.streaming.state import merge_batches, read_batches, write_batch
 
 TIME_REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, path STRING, iso STRING"
 PREDICT_REQUEST_SCHEMA = (
@@ -130,10 +131,8 @@ def _foreach_batch(
 
 
 LATEST_SCHEMA = "userId INT, movieId INT, rating FLOAT, rated_at TIMESTAMP"
-
-
-def _rating_updates(spark: SparkSession, table_root: str) -> FoldedBatches:
-    return FoldedBatches(spark, join_path(table_root, "updates"), LATEST_SCHEMA, r.latest_ratings)
+ITEM_COUNTS_SCHEMA = "movieId INT, count BIGINT"
+LABEL_COUNTS_SCHEMA = "label STRING, count BIGINT"
 
 
 def ratings_upsert_stream(
@@ -147,24 +146,23 @@ def ratings_upsert_stream(
     """Upsert arriving rating rows into the ratings table at ``table_root``.
 
     Each micro-batch is validated: invalid rows go to ``quarantine``, and the
-    batch's latest rating per (user, movie) goes to ``updates``, which are
-    folded by rating time, so a late row with an older time never overwrites
-    a newer rating.
+    batch's latest rating per (user, movie) goes to ``updates``.  Readers fold
+    these by rating time, so a late row with an older time never overwrites a
+    newer rating.
     """
     raw = stream_table(spark, tables_dir, "ratings_raw", RATINGS_RAW_SCHEMA, max_files_per_trigger)
-    updates = _rating_updates(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(r.ratings_quarantine(batch), join_path(table_root, "quarantine"), batch_id)
         latest = r.latest_ratings(r.usable_ratings(batch).drop("source_file"))
-        updates.write(latest, batch_id)
+        write_batch(latest, join_path(table_root, "updates"), batch_id)
 
     return _foreach_batch(spark, raw, handle, checkpoint, available_now)
 
 
 def current_ratings(spark: SparkSession, table_root: str) -> DataFrame:
     """The ratings table: latest rating per (user, movie) over all committed updates."""
-    return _rating_updates(spark, table_root).current()
+    return r.latest_ratings(read_batches(spark, join_path(table_root, "updates"), LATEST_SCHEMA))
 
 
 def run_ratings_upsert_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -173,12 +171,10 @@ def run_ratings_upsert_stream(spark: SparkSession, tables_dir: str, work: str) -
     return current_ratings(spark, root)
 
 
-def _item_counts(spark: SparkSession, output: str) -> FoldedBatches:
-    def newest(updates: DataFrame) -> DataFrame:
-        latest = updates.groupBy("movieId").agg(F.max(F.struct("batch", "count")).alias("_m"))
-        return latest.select("movieId", "_m.count", "_m.batch")
-
-    return FoldedBatches(spark, output, "movieId INT, count BIGINT, batch BIGINT", newest)
+def newest_counts(updates: DataFrame) -> DataFrame:
+    """The count of each movie in the last batch that changed it: ``movieId, count``."""
+    latest = updates.groupBy("movieId").agg(F.max(F.struct("batch_id", "count")).alias("_m"))
+    return latest.select("movieId", "_m.count")
 
 
 def ratings_item_counts_stream(
@@ -197,10 +193,9 @@ def ratings_item_counts_stream(
     _use_rocksdb_state(spark)
     raw = stream_table(spark, tables_dir, "ratings_raw", RATINGS_RAW_SCHEMA, max_files_per_trigger)
     counts = r.count_by(r.ratings_prepare(raw), "movieId")
-    updates = _item_counts(spark, output)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: updates.write(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, available_now)
@@ -208,7 +203,7 @@ def ratings_item_counts_stream(
 
 def current_item_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of every movie across the committed update batches."""
-    return _item_counts(spark, output).current().select("movieId", "count")
+    return newest_counts(read_batches(spark, output, ITEM_COUNTS_SCHEMA))
 
 
 def run_ratings_item_counts_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -220,11 +215,9 @@ def run_ratings_item_counts_stream(spark: SparkSession, tables_dir: str, work: s
 # --------------------------------------------------------------------------- darts
 
 
-def _label_counts(spark: SparkSession, output: str) -> FoldedBatches:
-    def summed(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("label").agg(F.sum("count").cast("bigint").alias("count"))
-
-    return FoldedBatches(spark, join_path(output, "partials"), "label STRING, count BIGINT", summed)
+def summed_counts(partials: DataFrame) -> DataFrame:
+    """The points of each label over all batches: ``label, count``."""
+    return partials.groupBy("label").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def point_counts_stream(
@@ -241,7 +234,6 @@ def point_counts_stream(
     the batch's label counts (invalid files quarantined) are kept and summed by :func:`current_point_counts`.
     """
     lines = stream_table(spark, tables_dir, "dart_lines", DART_LINES_SCHEMA, max_files_per_trigger)
-    partials = _label_counts(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(
@@ -250,13 +242,13 @@ def point_counts_stream(
             batch_id,
         )
         counts = p.point_counts(p.points_classify(p.points_parse(batch)))
-        partials.write(counts, batch_id)
+        write_batch(counts, join_path(output, "partials"), batch_id)
 
     return _foreach_batch(spark, lines, handle, checkpoint, available_now)
 
 
 def current_point_counts(spark: SparkSession, output: str) -> DataFrame:
-    return _label_counts(spark, output).current()
+    return summed_counts(read_batches(spark, join_path(output, "partials"), LABEL_COUNTS_SCHEMA))
 
 
 def run_point_counts_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -268,6 +260,31 @@ def run_point_counts_stream(spark: SparkSession, tables_dir: str, work: str) ->
 # --------------------------------------------------------------------------- text index
 
 
+DELIVERED_SCHEMA = f"{ti.DOC_FILES_SCHEMA}, part INT"
+INDEX_SCHEMA = "word STRING, postings ARRAY<BIGINT>, part INT"
+QUARANTINE_SCHEMA = "file_name STRING, doc_id BIGINT, modified_at TIMESTAMP, status STRING, part INT"
+#: Parts of the index; each holds the words of its own documents.
+INDEX_PARTS = 64
+
+
+def _part_of(doc_id: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(-1).cast("long"))), F.lit(parts)).cast("int")
+
+
+def _index_parts(spark: SparkSession, root: str, kept: DataFrame, touched: list[int], parts: int) -> None:
+    """Build these parts of the index and of the quarantine from the delivered files ``kept`` and replace them in place."""
+
+    def replace(rows: DataFrame, name: str) -> None:
+        # Only parts with rows are replaced, so each gets one that holds nothing but its number.
+        numbers = spark.createDataFrame([(k,) for k in touched], "part INT")
+        rows.unionByName(numbers, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(join_path(root, name))
+
+    current = ti.latest_files(kept.where(F.col("part").isin(touched)))
+    replace(ti.quarantined_files(current).withColumn("part", _part_of(F.col("doc_id"), parts)), "quarantine")
+    words = ti.word_documents_flat(current).withColumn("part", _part_of(F.col("doc_id"), parts))
+    replace(words.groupBy("part", "word").agg(F.sort_array(F.collect_list("doc_id")).alias("postings")), "index")
+
+
 def document_index_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -275,46 +292,64 @@ def document_index_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    parts: int = INDEX_PARTS,
 ) -> StreamingQuery:
     """Keep the word-to-documents index current as files are delivered.
 
-    Per micro-batch: the held current files and the batch's deliveries are
-    reduced to one current version per name (an older delivery loses, a
-    repeat changes nothing), written as snapshot n, and the index over the
-    readable files is written beside it.  Snapshot n is always built from
-    the latest snapshot before n, so a replayed batch rebuilds it exactly.
+    The index table ``root/index`` is cut by document into ``parts`` parts, each
+    an index of its own documents.  A batch is first kept in ``root/files``.
+    Then only the parts of the documents that it delivers are built anew, from
+    the current versions of their files, and replaced in place, so a batch
+    costs as much as the parts it touches.  Files that cannot be indexed go to
+    ``root/quarantine`` in the same way.
+
+    A replayed batch replaces the same parts with the same rows, whatever the
+    stopped run left of them.  ``parts`` must stay the same for a ``root``.
     """
     deliveries = stream_table(spark, tables_dir, "doc_files", ti.DOC_FILES_SCHEMA, max_files_per_trigger)
-    snaps = Snapshots(spark, root)
+    files = join_path(root, "files")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        base = snaps.latest("index", before=batch_id)
-        rows = batch.select("file_name", "body", "modified_at")
-        if base is not None:
-            held = snaps.read("files", base).select("file_name", "body", "modified_at")
-            rows = rows.unionByName(held)
-        current = ti.latest_files(rows)
-        current.select("file_name", "body", "modified_at", "status").write.mode("overwrite").parquet(
-            snaps.path(batch_id, "files")
-        )
-        files = snaps.read("files", batch_id)
-        readable = files.where(F.col("status") == "ok").select(
-            "file_name", ti.doc_id_from_name(F.col("file_name")).alias("doc_id"), "body", "status"
-        )
-        ti.quarantined_files(files.withColumn("doc_id", ti.doc_id_from_name(F.col("file_name")))).write.mode(
-            "overwrite"
-        ).parquet(snaps.path(batch_id, "quarantine"))
-        ti.document_index(readable).write.mode("overwrite").parquet(snaps.path(batch_id, "index"))
+        # Files whose names hold the same digits are one document and share a part.
+        part = _part_of(doc_id_from_name(F.col("file_name")), parts)
+        write_batch(batch.select("file_name", "body", "modified_at", part.alias("part")), files, batch_id, "part")
+        kept = read_batches(spark, files, DELIVERED_SCHEMA)
+        touched = [row.part for row in kept.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]  # ``parts`` at most
+        _index_parts(spark, root, kept, touched, parts)
 
     return _foreach_batch(spark, deliveries, handle, checkpoint, available_now)
 
 
+def merge_index_files(spark: SparkSession, root: str, target: str, parts: int = INDEX_PARTS) -> None:
+    """Start the new index ``target`` from the current files of ``root``, without their old versions and many small files.
+
+    Run it while the stream is stopped, then start the stream with ``target``
+    and its old checkpoint.  ``root`` is left as it is.
+    """
+
+    def current(kept: DataFrame) -> DataFrame:
+        return kept.groupBy("part", "file_name").agg(F.max(F.struct("modified_at", "body")).alias("_m")).select("file_name", "_m.body", "_m.modified_at", "part")
+
+    files = join_path(target, "files")
+    merge_batches(spark, join_path(root, "files"), DELIVERED_SCHEMA, current, files, "part")
+    _index_parts(spark, target, read_batches(spark, files, DELIVERED_SCHEMA), list(range(parts)), parts)
+
+
+def _parts(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    path = join_path(root, name)
+    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def current_document_index(spark: SparkSession, root: str) -> DataFrame:
-    snaps = Snapshots(spark, root)
-    v = snaps.latest("index")
-    if v is None:
-        return spark.createDataFrame([], "word STRING, postings ARRAY<BIGINT>, postings_text STRING")
-    return snaps.read("index", v)
+    """The index over all documents: ``word, postings, postings_text``."""
+    own = _parts(spark, root, "index", INDEX_SCHEMA).where("word is not null")
+    whole = own.groupBy("word").agg(F.sort_array(F.flatten(F.collect_list("postings"))).alias("postings"))
+    return whole.select("word", "postings", postings_text(F.col("postings")).alias("postings_text"))
+
+
+def current_index_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The current files that the index leaves out: ``file_name, doc_id, modified_at, status``."""
+    return _parts(spark, root, "quarantine", QUARANTINE_SCHEMA).where("file_name is not null").drop("part")
 
 
 def run_document_index_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Folders of per-batch outputs and versioned snapshots on a shared file system."""
+"""Tables that streams write batch by batch on a shared file system.
+
+Each micro-batch has a folder ``batch_id=<n>`` of its own, so a replayed batch
+only overwrites what it wrote before.  A reader folds the rows of all batches
+with one aggregation.  After very many batches, :func:`merge_batches` rewrites
+them as one.
+"""
 
 from __future__ import annotations
 
@@ -14,86 +20,23 @@ def batch_folder(root: str, batch_id: int) -> str:
     return join_path(root, f"batch_id={batch_id:012d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
     """Write one micro-batch's rows to their own folder; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-class FoldedBatches:
-    """A table kept as a few folders ``since=<a>,upto=<b>``, each holding the folded rows of batches a to b.
-
-    ``fold`` reduces the rows of several batches to the current ones and keeps
-    their columns.  A batch is written to its own folder; earlier folders that
-    hold at most twice its rows are then folded together with it.  So a small
-    batch after large ones writes little, and a reader meets only about the
-    logarithm of the table's size in folders.  A replayed batch depends on
-    earlier batches alone and writes the same folders again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.fold = fold
-
-    def _path(self, since: int, upto: int) -> str:
-        return join_path(self.root, f"since={since:012d},upto={upto:012d}")
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(batch_folder(root, batch_id))
 
-    def folders(self, before: int | None = None) -> list[tuple[int, int]]:
-        """(since, upto) of the folders that together hold each batch (before ``before``) once, the latest first."""
-        names = [n for n in fs.list_subfolders(self.spark, self.root) if fs.is_committed(self.spark, join_path(self.root, n))]
-        spans = [(int(n[6:18]), int(n[24:])) for n in names if n.startswith("since=")]
-        found: list[tuple[int, int]] = []
-        for since, upto in sorted(spans, key=lambda s: (-s[1], s[0])):
-            if (before is None or upto < before) and (not found or upto < found[-1][0]):
-                found.append((since, upto))
-        return found
 
-    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(self._path(*s) for s in spans))
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all batches written so far, with their ``batch_id``; empty before the first."""
+    schema = f"{schema}, batch_id BIGINT"
+    return spark.read.schema(schema).parquet(root) if fs.exists(spark, root) else spark.createDataFrame([], schema)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        own = (batch_id, batch_id)
-        batch.write.mode("overwrite").parquet(self._path(*own))
-        joined, rows = [own], self._read([own]).count()
-        for span in self.folders(before=batch_id):
-            size = self._read([span]).count()
-            if size > 2 * rows:
-                break
-            joined, rows = [*joined, span], rows + size
-        if len(joined) > 1:
-            self.fold(self._read(joined)).write.mode("overwrite").parquet(self._path(joined[-1][0], batch_id))
 
-    def current(self) -> DataFrame:
-        """The current rows over all batches written so far."""
-        spans = self.folders()
-        return self.fold(self._read(spans) if spans else self.spark.createDataFrame([], self.schema))
+def merge_batches(spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame], target: str, *partitions: str) -> None:
+    """Write what ``fold`` makes of all batches in ``root`` as one batch of the new table ``target``.
 
-
-class Snapshots:
-    """Numbered snapshots ``v=<n>/<part>`` of a table rewritten once per batch.
-
-    Snapshot n is built from the latest committed snapshot before n, so a
-    replayed batch rebuilds the same snapshot.
+    Run it while the stream is stopped, then start the stream with ``target``
+    and its old checkpoint.  ``root`` is left as it is.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, n: int, part: str) -> str:
-        return join_path(self.root, f"v={n:012d}", part)
-
-    def committed(self, part: str) -> list[int]:
-        out = []
-        for name in fs.list_subfolders(self.spark, self.root):
-            if name.startswith("v=") and fs.is_committed(self.spark, self.path(int(name[2:]), part)):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self, part: str, before: int | None = None) -> int | None:
-        versions = [v for v in self.committed(part) if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, part: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version, part))
+    last = max((int(n.partition("=")[2]) for n in fs.list_subfolders(spark, root) if n.startswith("batch_id=")), default=0)
+    rows = fold(read_batches(spark, root, schema)).drop("batch_id")
+    rows.write.mode("errorifexists").partitionBy(*partitions).parquet(batch_folder(target, last))

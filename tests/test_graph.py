@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tessera.operators import graph as g
+from tessera.plans import graph_jobs
 
 
 def lines(spark, texts):
@@ -168,3 +169,13 @@ def test_bucketed_rounds_without_broadcasts(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("most", [1, 7, 10_000])
+def test_shards_of_a_hub_join_to_its_list(spark, sf001, most):
+    shards = graph_jobs.adjacency_list_shards(spark, sf001, max_neighbors=most).collect()
+    assert all(1 <= len(x["neighbors"]) <= most for x in shards)
+    joined: dict[str, list[str]] = {}
+    for x in sorted(shards, key=lambda x: x["shard"]):
+        joined.setdefault(x["src"], []).extend(x["neighbors"])
+    assert joined == {x["src"]: x["neighbors"] for x in graph_jobs.adjacency_list(spark, sf001).collect()}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.sources.csv import csv_scan, csv_scan_inferred, csv_scan_typed
-from tessera.sources.sinks import json_sink, kv_text_sink, tuple_text_sink
+from tessera.sources.sinks import json_sink, kv_text_sink, text_files_sink, tuple_text_sink
 from tessera.sources.text import numbered_lines, text_scan, text_scan_with_file, whole_text_files
 
 
@@ -97,3 +97,12 @@ def test_json_sink_round_trip_and_no_path(spark, scratch_dir):
     rows = [json.loads(r.line) for r in text_scan(spark, out).where(F.length("line") > 0).collect()]
     assert rows == [{"tries": 200000, "hits": 157000, "pi": 3.14}]
     json_sink(df, None)
+
+
+def test_text_files_keep_their_names_and_bytes(spark, scratch_dir):
+    rows = [("a b%20é 1.txt", "x\r\n\n y"), ("2", ""), ("q?#=+3.txt", "\n"), ("4.txt", "no end"), ("5.txt", "end\n")]
+    folder = scratch_dir + "/files"
+    assert text_files_sink(spark.createDataFrame(rows, "file_name STRING, body STRING").repartition(3), folder) == 5
+    assert {name: open(f"{folder}/{name}", "rb").read().decode() for name in os.listdir(folder)} == dict(rows)
+    lines = sorted(map(tuple, text_scan_with_file(spark, folder).collect()))
+    assert lines == sorted([("a b%20é 1.txt", "x"), ("a b%20é 1.txt", ""), ("a b%20é 1.txt", " y"), ("q?#=+3.txt", ""), ("4.txt", "no end"), ("5.txt", "end")])
