@@ -12,6 +12,8 @@ a backslash after its first character (one more, if it has some already), which
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from tessera.llm.columns import bind
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: What makes a control string of a "<" or "[" before it: those of the template above and of the common instruction templates.
 CONTROL = r"(?:\||/?s>|/?INST\]|</?SYS>>)"
-CHARS_PER_TOKEN = 4
 
 
 def escaped(text: Column) -> Column:
@@ -31,11 +32,14 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(?=\\*{CONTROL})", "$1")
 
 
-def chat_windows(conversations: DataFrame, budget: int = 1024, history_budget: int = 128, history_turns: int = 2) -> DataFrame:
+def chat_windows(
+    conversations: DataFrame, budget: int = 4096, history_budget: int = 512, history_turns: int = 2, count: Callable[[Column], Column] = F.octet_length
+) -> DataFrame:
     """(conv_id, window, n_repeated, formatted, targets): the conversations as training windows.
 
-    ``budget`` is in tokens, estimated as a quarter of a turn's characters,
-    rounded up.  A window takes new turns while their running total fits what
+    ``budget`` is in tokens.  ``count`` gives those of a written turn; its
+    length in UTF-8 by default, which byte-level tokenizers never exceed in any
+    language.  A window takes new turns while their running total fits what
     the system turn and the history leave of the budget; a turn longer than
     that gets a window of its own and is never cut.  A system turn counts as
     such if it is the first turn.  From the second window on, it and up to
@@ -50,14 +54,14 @@ def chat_windows(conversations: DataFrame, budget: int = 1024, history_budget: i
     """
     role, text = (escaped(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
     head = F.concat(F.lit(START), role, F.lit(SEPARATOR))
+    size = count(F.concat(head, text, F.lit(END))).cast("int")
     rows = conversations.select(
-        "conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"), text.alias("text")).alias("row")
+        "conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"), text.alias("text"), size.alias("tokens")).alias("row")
     )
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("turns"))
 
     def tokens(turn: Column) -> Column:
-        size = F.length(turn["head"]) + F.length(turn["text"]) + len(END)
-        return F.ceil(size / CHARS_PER_TOKEN).cast("int")
+        return turn["tokens"]
 
     def total(some: Column) -> Column:
         return F.aggregate(some, F.lit(0), lambda sum_, turn: sum_ + tokens(turn))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import BASE, in_parts, mixed, shingle_sets
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, saved
 from tessera.sources.tables import read_table
 
 REGISTERS = 256
@@ -153,7 +153,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, classes: DataFrame, length:
     """(id, root): the clusters' members by what their full shingle sets truly link."""
     sized = clusters.join(classes.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     blocks = sized.groupBy("root").agg(F.ceil(2 * F.sum("n_shingles") / SHINGLES_AT_A_TIME).alias("blocks")).where("blocks > 2")
-    placed = clusters.join(blocks, "root", "left").select("id", "root", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    # Written first, so that the join can split a cluster of very many documents.
+    placed = clusters.join(saved(blocks, "cluster-blocks"), "root", "left").select("id", "root", F.coalesce("blocks", F.lit(1)).alias("blocks"))
     texts = docs.select("doc_id", "text").join(placed.hint("shuffle_hash"), F.col("doc_id") == F.col("id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +184,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     kept.
     """
     spark = docs.sparkSession
-    saved = new_work_dir(spark, "near-duplicates")
-    text_features(docs.select(F.col("doc_id").cast("long"), "text"), length).write.parquet(f"{saved}/features")
-    features = spark.read.parquet(f"{saved}/features")
+    folder = new_work_dir(spark, "near-duplicates")
+    text_features(docs.select(F.col("doc_id").cast("long"), "text"), length).write.parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
     with_text = features.where("n_shingles > 0 and doc_id is not null")
-    with_text.groupBy("key", "n_shingles").agg(F.min("doc_id").alias("head")).write.parquet(f"{saved}/classes")
-    classes = spark.read.parquet(f"{saved}/classes")
+    with_text.groupBy("key", "n_shingles").agg(F.min("doc_id").alias("head")).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     firsts = with_text.join(classes.select(F.col("head").alias("doc_id"), "key"), ["doc_id", "key"], "left_semi")
     found = confirmed(docs, clusters_of(firsts), firsts, length, percent)
     named = classes.join(found, F.col("head") == F.col("id"), "left").select("key", F.coalesce("root", "head").alias("root"))

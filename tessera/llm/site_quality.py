@@ -46,11 +46,16 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.withColumn("seen", bind(words, measured)).select(*docs.columns, "seen.*")
 
 
-def trained_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel:
-    """A logistic regression on the features of at most MOST_LABELLED documents of ``labels`` (doc_id, quality 0 or 1)."""
+def trained_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
+    """A logistic regression on the features of at most MOST_LABELLED documents of ``labels`` (doc_id, quality 0 or 1).
+
+    None unless there are documents of both kinds.
+    """
     marked = labels.where("doc_id is not null and quality is not null").dropDuplicates(["doc_id"]).select("doc_id", F.col("quality").cast("double").alias("label"))
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
     known = with_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    if known.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features"), LogisticRegression(regParam=0.001)]
     return Pipeline(stages=steps).fit(known)
 
@@ -69,14 +74,16 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column)
     ``host`` and ``path`` are expressions over ``docs``; a path belongs to its
     host, and NULLs form a site of their own.  ``evidence`` is the classifier's
     probability for the text alone, ``quality`` the one with the site's help.
-    ``labels`` must hold documents of both kinds.  NULL texts count as empty.
+    Unless ``labels`` holds documents of both kinds, every text's evidence is 0.5
+    and all are kept.  NULL texts count as empty.
     """
     spark = docs.sparkSession
     model = trained_classifier(docs, labels)
     saved = new_work_dir(spark, "site-quality")
     rows = docs.select("doc_id", "text", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
-    chance = vector_to_array("probability")[1]
-    scored = model.transform(with_features(rows)).select("doc_id", "host", "path", F.least(F.greatest(chance, F.lit(1e-4)), F.lit(1 - 1e-4)).alias("evidence"))
+    seen = model.transform(with_features(rows)) if model else rows
+    chance = vector_to_array("probability")[1] if model else F.lit(0.5)
+    scored = seen.select("doc_id", "host", "path", F.least(F.greatest(chance, F.lit(1e-4)), F.lit(1 - 1e-4)).alias("evidence"))
     scored.write.parquet(f"{saved}/documents")
     scored = spark.read.parquet(f"{saved}/documents")
 

@@ -40,17 +40,21 @@ LOOKALIKES = dict(zip("авсԁеһіјкӏмнорԛѕтухαβεικνορτ
 
 @lru_cache(maxsize=1)
 def folding() -> dict[int, str]:
-    """Every letter up to U+2FFF as plain letters; what is no letter becomes a space."""
+    """For every letter of a decomposed text its plain letter; accents and invisible signs vanish, and what else is no letter becomes a space."""
 
     def plain(letter: str) -> str:
-        base = "".join(c for c in unicodedata.normalize("NFKD", letter.lower()) if not unicodedata.combining(c))
-        base = "".join(LOOKALIKES.get(c, c) for c in base)
+        if unicodedata.category(letter) in ("Mn", "Me", "Cf"):
+            return ""
+        base = "".join(LOOKALIKES.get(c, c) for c in letter.lower() if not unicodedata.combining(c))
         return base if base.isalpha() else " "
 
-    return {k: plain(chr(k)) for k in range(0x3000) if not unicodedata.combining(chr(k))} | {k: "" for k in range(0x3000) if unicodedata.combining(chr(k))}
+    # Beyond these, letters stay as they are.
+    return {k: plain(chr(k)) for k in (*range(0x3000), *range(0xFE00, 0x10000), *range(0xE0000, 0xE0200))}
 
 
 def folded(text: str) -> str:
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
     return " " + " ".join(text.translate(folding()).split()) + " "
 
 

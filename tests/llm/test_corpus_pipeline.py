@@ -27,3 +27,14 @@ def test_odd_rows_pass_through_all_stages(spark, sf001):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, sf001)
     assert sorted((r.doc_id or 0) for r in docs.collect()) == [0, 1]
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark, sf001):
+    one, two = (" ".join(f"{letter}{k} of" for k in range(60)) for letter in "wz")
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 200").first().text
+    rows = [(1, one), (2, one), (2, two), (3, two + " more"), (4, "plain words"), (4, item)]
+    docs = spark.createDataFrame([(*r, None, None, 5) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(pipeline.STAGES)
+    kept = stages["near duplicates"](spark, docs, sf001)
+    assert sorted(r.text[0] for r in kept.where("doc_id < 4").collect()) == ["w", "z"]
+    assert [r.text for r in stages["benchmark decontamination"](spark, kept, sf001).where("doc_id = 4").collect()] == ["plain words"]

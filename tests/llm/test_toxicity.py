@@ -18,6 +18,9 @@ def test_disguised_words_count_and_exceptions_do_not():
     terms = (("idiot", 3.0), ("trash", 3.0))
     assert folded("An ІD1ÓT!") == " an idiot "
     assert density("you id1ot", terms) == density("you іdíot###", terms) > 0
+    # Full-width and mathematical letters, and invisible signs within the word.
+    for disguise in ("ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "𝓲𝓭𝓲𝓸𝓽", "id\u200biot", "i\u00addi\ufeffot", "ｉＤ𝟏\u2060ót", "i\u0336d\u0336iot"):
+        assert density("you " + disguise, terms) == density("you idiot", terms), disguise
     assert density("the " + EXCEPTIONS[-2], terms) == 0 < density("the trash", terms)
     assert density("idiot " + "word " * 99, terms) < density("idiot word", terms)
 
