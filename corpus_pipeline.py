@@ -24,17 +24,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return quality_measures(docs, trusted_ids(spark, tables_dir)).where("kept").select("row.*")
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells rows apart that share an id but not their text; NULL without an id."""
+    return docs.withColumn("row_id", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, and one row for each id; rows without an id stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    """One document of each near-duplicate group, and repeated rows once; rows without an id stay."""
+    rows = with_row_ids(docs)
+    dropped = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("row_id"))
+    kept = rows.join(dropped, "row_id", "left_anti")
+    return kept.where("row_id is not null").dropDuplicates(["row_id"]).union(kept.where("row_id is null")).select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    found = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    found = contaminated(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
