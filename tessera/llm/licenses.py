@@ -10,23 +10,35 @@ is none, the notice is unknown.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import bind
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 #: Usual notices of each family.  "other" stands for licences outside the list.
 NOTICES = {
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Licensed under the AGPL, version 3.0.",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License. You may obtain a copy of the License at apache.org.",
         "This project is available under the Apache 2.0 license.",
     ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Licensed under the Boost Software License.",
+    ),
     "bsd": (
         "Released under the BSD License.",
         "Licensed under the BSD 3-Clause License.",
@@ -38,11 +50,31 @@ NOTICES = {
         "Licensed under CC BY-SA 3.0.",
         "This work is licensed under a Creative Commons Attribution International License.",
     ),
+    "cc0": (
+        "Released under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0.",
+        "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication.",
+    ),
+    "epl": (
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License, version 1.0.",
+        "Licensed under the EPL, version 2.0.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GPL, version 2 or later.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ),
+    "isc": (
+        "Released under the ISC License.",
+        "Licensed under the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "Licensed under the LGPL, version 3 or later.",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
@@ -52,14 +84,36 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License.",
         "Licensed under the MPL, version 2.0.",
     ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
     "other": (
         "All rights reserved. No part may be reproduced without permission.",
         "Licensed under the terms of the agreement.",
         "Released under a proprietary license.",
         "This work is licensed under the following license.",
         "Use is subject to license terms.",
+        "Distributed under the terms of the software license, version 5.",
+        "Licensed under the public license of the publisher, version 1.2.",
     ),
 }
+#: Words and word pairs of which a notice of each family holds one; much else is the same in several families.
+NAMES = {
+    "agpl": ("gnu affero", "agpl"),
+    "apache": ("apache license", "apache 2"),
+    "boost": ("boost software",),
+    "bsd": ("bsd license", "bsd 3", "bsd 2", "binary forms"),
+    "cc": ("cc by", "commons attribution"),
+    "cc0": ("cc0",),
+    "epl": ("eclipse public", "epl"),
+    "gpl": ("gnu general", "gpl"),
+    "isc": ("isc license", "distribute this"),
+    "lgpl": ("gnu lesser", "gnu library", "lgpl"),
+    "mit": ("mit license", "person obtaining"),
+    "mpl": ("mozilla public", "mpl"),
+    "unlicense": ("unencumbered software", "unlicense"),
+}
 FAMILIES = ["text", *NOTICES]
 #: Words that are read together, and how far apart two stretches begin.  What they share is longer than any notice above.
 STRETCH, STEP = 60, 30
@@ -68,8 +122,8 @@ MOST_SAMPLED = 400
 FEATURES = 1 << 14
 #: Share of a notice's words, weighing them equally, that a stretch must hold to confirm its family.
 LEAST_SHARED = 0.8
-#: Chance of being a notice from which a stretch is held against the known ones; an unknown notice must be the likeliest answer.
-LEAST_CHANCE = 0.05
+#: Calibrated chance of being a notice from which a stretch is held against the known ones, and from which it is an unknown one otherwise.
+LEAST_CHANCE, LEAST_UNKNOWN = 0.02, 0.5
 
 
 def words_of(text: Column) -> Column:
@@ -101,8 +155,29 @@ def stretches_of(paragraphs: DataFrame) -> DataFrame:
     return paragraphs.select(*(c for c in paragraphs.columns if c != "paragraph"), F.inline(bind(words_of(F.col("paragraph")), cut)))
 
 
-def trained_classifier(docs: DataFrame) -> PipelineModel:
-    """Learn from the notices, alone and after a corpus stretch, and from the stretches of a bounded sample of documents."""
+class Classifier(NamedTuple):
+    """``model`` gives each stretch the probabilities of FAMILIES; the calibrated chance of a notice is the logistic of ``base`` + ``slope`` * its log odds."""
+
+    model: PipelineModel
+    base: float
+    slope: float
+
+    def chance(self) -> Column:
+        return 1 / (1 + F.exp(-(F.lit(self.base) + F.lit(self.slope) * log_odds())))
+
+
+def log_odds() -> Column:
+    """Of being any notice rather than ordinary text, by the classifier's raw scores."""
+    scores = vector_to_array("rawPrediction")
+    return F.log(F.aggregate(F.slice(scores, 2, len(FAMILIES)), F.lit(0.0), lambda total, s: total + F.exp(s - scores[0])))
+
+
+def trained_classifier(docs: DataFrame) -> Classifier:
+    """Learn from the notices, alone and after a corpus stretch, and from the stretches of a bounded sample of documents.
+
+    A quarter of these is held out from the classifier and calibrates its
+    chances: among stretches with a calibrated chance of x, a share of x are notices.
+    """
     spark = docs.sparkSession
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_SAMPLED)
     sampled = stretches_of(paragraphs_of(docs.join(F.broadcast(ids), "doc_id")))
@@ -115,39 +190,43 @@ def trained_classifier(docs: DataFrame) -> PipelineModel:
     rows = text.select(F.lit(0.0).alias("label"), "words").union(inside).union(notices.select("label", "notice"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     # The sample is small and read again in every step of the fit, so one task is quickest.
-    counted = hashing.transform(with_terms(rows)).select("label", "features").coalesce(1)
-    fitted = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(counted)
-    return PipelineModel([hashing, fitted])
+    counted = saved(hashing.transform(with_terms(rows)).select("label", "features", (F.pmod(F.xxhash64("words"), F.lit(4)) == 0).alias("held_out")).coalesce(1), "licence-sample")
+    fitted = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(counted.where("not held_out"))
+    scored = fitted.transform(counted.where("held_out")).select((F.col("label") > 0).cast("double").alias("label"), array_to_vector(F.array(log_odds())).alias("features"))
+    scale = LogisticRegression(regParam=0.01).fit(scored)
+    return Classifier(PipelineModel([hashing, fitted]), scale.intercept, float(scale.coefficients[0]))
 
 
 def shared_with(family: str) -> Column:
-    """The largest share of any of the family's notices whose words and pairs the stretch holds."""
+    """The largest share of any of the family's notices whose words and pairs the stretch holds; 0 without one of its names."""
     notices = [terms_of(words_of(F.lit(n))) for n in NOTICES[family]]
-    return F.greatest(*(F.size(F.array_intersect("terms", n)) / F.size(F.array_distinct(n)) for n in notices))
+    share = F.greatest(*(F.size(F.array_intersect("terms", n)) / F.size(F.array_distinct(n)) for n in notices))
+    return F.when(F.arrays_overlap("terms", F.array(*map(F.lit, NAMES[family]))), share).otherwise(0.0) if family in NAMES else share
 
 
-def license_notices(docs: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
     """(doc_id, place, family, probability, shared): the licence families of which the paragraphs of ``docs`` hold a notice.
 
     ``family`` is a key of NOTICES, or "unknown" for a notice that no known one
-    confirms, unless a known one stands in the words around it.  A paragraph has
-    one row for each of its families.  ``probability`` is that of being a notice
-    at all, ``shared`` the share of the closest notice, both of the best stretch.
+    confirms and whose calibrated ``probability`` of being a notice at all is at
+    least one half, unless a known one stands in the words around it.  A paragraph
+    has one row for each of its families.  ``shared`` is the share of the closest
+    notice, like ``probability`` of the best stretch.
     Texts that are NULL, empty or without letters have none.  Repeated rows give
     repeated results.  Other columns are not read.
     """
-    model = model or trained_classifier(docs)
+    classifier = classifier or trained_classifier(docs)
     # The number tells paragraphs apart whose documents share an id.
     numbered = paragraphs_of(docs).withColumn("paragraph_number", F.monotonically_increasing_id())
-    scored = model.transform(with_terms(stretches_of(numbered)))
+    scored = classifier.model.transform(with_terms(stretches_of(numbered)))
     shares = F.array(*(F.struct(F.lit(f).alias("family"), shared_with(f).alias("shared")) for f in NOTICES))
-    chance = 1 - vector_to_array("probability")[0]
-    found = scored.where(chance >= LEAST_CHANCE).select("paragraph_number", "doc_id", "place", "start", "prediction", chance.alias("probability"), shares.alias("shares"))
+    chance = classifier.chance()
+    found = scored.where(chance >= LEAST_CHANCE).select("paragraph_number", "doc_id", "place", "start", chance.alias("probability"), shares.alias("shares"))
     known = found.withColumn("known", F.filter("shares", lambda s: (s.shared >= LEAST_SHARED) & (s.family != "other")))
     # A stretch that cuts a known notice reads like an unknown one; its neighbour holds the whole notice.
     around = Window.partitionBy("paragraph_number").orderBy("start").rangeBetween(-STEP, STEP)
     unknown = F.array(F.struct(F.lit("unknown").alias("family"), F.array_max(F.transform("shares", lambda s: s.shared)).alias("shared")))
-    named = known.withColumn("near", F.max(F.size("known")).over(around)).withColumn("answers", F.when(F.col("near") > 0, F.col("known")).when(F.col("prediction") > 0, unknown))
+    named = known.withColumn("near", F.max(F.size("known")).over(around)).withColumn("answers", F.when(F.col("near") > 0, F.col("known")).when(F.col("probability") >= LEAST_UNKNOWN, unknown))
     answers = named.select("paragraph_number", "doc_id", "place", "probability", F.inline("answers"))
     best = answers.groupBy("paragraph_number", "doc_id", "place", "family").agg(F.max("probability").alias("probability"), F.max("shared").alias("shared"))
     return best.select("doc_id", "place", "family", "probability", "shared")

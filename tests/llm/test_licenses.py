@@ -52,3 +52,22 @@ def test_other_wordings_and_odd_rows(spark, sf01):
     found = {(r.doc_id, r.place, r.family) for r in license_notices(docs, model).collect()}
     assert found == {(1, 1, "mit"), (2, 0, "unknown"), (None, 0, "apache")}
     assert license_notices(docs.limit(0), model).collect() == []
+
+
+def test_similar_families_are_told_apart_and_invented_ones_are_unknown(spark, sf01):
+    classifier = trained_classifier(spark.read.parquet(f"{sf01}/documents.parquet"))
+    # Notices in wordings that the library does not list, and licences made up for the test.
+    want = {
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.": "agpl",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.": "gpl",
+        "The code is released under the ISC License.": "isc",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at eclipse.org.": "epl",
+        "Distributed under the Boost Software License, Version 1.0. See the accompanying file.": "boost",
+        "The data is released under CC0 1.0.": "cc0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under the Walrus Public License, version 7.": "unknown",
+        "Licensed under the Teapot Software License, version 1.1.": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.family) for r in license_notices(docs, classifier).collect()) == list(enumerate(want.values()))
