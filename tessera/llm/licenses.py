@@ -122,8 +122,10 @@ MOST_SAMPLED = 400
 FEATURES = 1 << 14
 #: Share of a notice's words, weighing them equally, that a stretch must hold to confirm its family.
 LEAST_SHARED = 0.8
-#: Calibrated chance of being a notice from which a stretch is held against the known ones, and from which it is an unknown one otherwise.
-LEAST_CHANCE, LEAST_UNKNOWN = 0.02, 0.5
+#: The classifier's log odds of a notice from which a stretch is held against the known ones.
+LEAST_ODDS = -3.0
+#: Calibrated chance of being a notice from which a stretch that none of them confirms is an unknown one.
+LEAST_UNKNOWN = 0.5
 
 
 def words_of(text: Column) -> Column:
@@ -162,14 +164,17 @@ class Classifier(NamedTuple):
     base: float
     slope: float
 
-    def chance(self) -> Column:
-        return 1 / (1 + F.exp(-(F.lit(self.base) + F.lit(self.slope) * log_odds())))
+    def chance(self, odds: Column) -> Column:
+        return 1 / (1 + F.exp(-(F.lit(self.base) + F.lit(self.slope) * odds)))
 
 
 def log_odds() -> Column:
     """Of being any notice rather than ordinary text, by the classifier's raw scores."""
-    scores = vector_to_array("rawPrediction")
-    return F.log(F.aggregate(F.slice(scores, 2, len(FAMILIES)), F.lit(0.0), lambda total, s: total + F.exp(s - scores[0])))
+
+    def odds(scores: Column) -> Column:
+        return F.log(sum(F.exp(scores[k] - scores[0]) for k in range(1, len(FAMILIES))))
+
+    return bind(vector_to_array("rawPrediction"), odds)
 
 
 def trained_classifier(docs: DataFrame) -> Classifier:
@@ -220,8 +225,12 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
     numbered = paragraphs_of(docs).withColumn("paragraph_number", F.monotonically_increasing_id())
     scored = classifier.model.transform(with_terms(stretches_of(numbered)))
     shares = F.array(*(F.struct(F.lit(f).alias("family"), shared_with(f).alias("shared")) for f in NOTICES))
-    chance = classifier.chance()
-    found = scored.where(chance >= LEAST_CHANCE).select("paragraph_number", "doc_id", "place", "start", chance.alias("probability"), shares.alias("shares"))
+
+    def likely(odds: Column) -> Column:
+        """One row if the stretch may be a notice, so that the classifier runs once for each stretch."""
+        return F.when(odds >= LEAST_ODDS, F.array(F.struct("paragraph_number", "doc_id", "place", "start", classifier.chance(odds).alias("probability"), shares.alias("shares"))))
+
+    found = scored.select(F.inline(bind(log_odds(), likely)))
     known = found.withColumn("known", F.filter("shares", lambda s: (s.shared >= LEAST_SHARED) & (s.family != "other")))
     # A stretch that cuts a known notice reads like an unknown one; its neighbour holds the whole notice.
     around = Window.partitionBy("paragraph_number").orderBy("start").rangeBetween(-STEP, STEP)
