@@ -3,7 +3,9 @@
 Paragraphs are read in overlapping stretches, so a notice stands out in a long one
 too.  A stretch's words and word pairs feed a multinomial logistic regression over
 the licence families, "other" notices and ordinary text.  It learns from the
-notices below, alone and after stretches of the corpus.  Of a stretch that reads
+notices below, alone and after stretches of the corpus.  As most stretches are
+plainly ordinary text, a plainer regression on single words reads them all first
+and passes on whatever is doubtful.  Of a stretch that reads
 like a notice, each family is reported of which it holds most of a notice; if there
 is none, the notice is unknown.
 """
@@ -14,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,6 +124,8 @@ MOST_SAMPLED = 400
 FEATURES = 1 << 14
 #: Share of a notice's words, weighing them equally, that a stretch must hold to confirm its family.
 LEAST_SHARED = 0.8
+#: How far below the least notice of the sample the first reading still passes stretches on, in log odds.
+DOUBT = 2.0
 #: The classifier's log odds of a notice from which a stretch is held against the known ones.
 LEAST_ODDS = -3.0
 #: Calibrated chance of being a notice from which a stretch that none of them confirms is an unknown one.
@@ -157,9 +161,38 @@ def stretches_of(paragraphs: DataFrame) -> DataFrame:
     return paragraphs.select(*(c for c in paragraphs.columns if c != "paragraph"), F.inline(bind(words_of(F.col("paragraph")), cut)))
 
 
+def bucket(word: Column) -> Column:
+    """Where the first reading counts a word."""
+    return F.pmod(F.hash(word), F.lit(FEATURES))
+
+
+class FirstReading(NamedTuple):
+    """The log odds of a notice by bucket, as numbers joined by spaces, and the least sum that is worth a second reading."""
+
+    weights: str
+    least: float
+
+    def doubtful(self, words: Column) -> Column:
+        weights = F.split(F.lit(self.weights), " ").cast("array<double>")
+        return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.get(weights, bucket(w))) >= self.least
+
+
+def trained_first_reading(sample: DataFrame) -> FirstReading:
+    """Learn from ``sample`` (label, words) to tell notices, whose label is above 0, from text."""
+    counts = CountVectorizerModel.from_vocabulary([str(b) for b in range(FEATURES)], inputCol="buckets", outputCol="features")
+    rows = counts.transform(sample.select((F.col("label") > 0).cast("double").alias("label"), F.transform("words", lambda w: bucket(w).cast("string")).alias("buckets")))
+    fitted = LogisticRegression(regParam=0.001, maxIter=20, standardization=False).fit(rows)
+    least = fitted.transform(rows.where("label = 1")).agg(F.min(vector_to_array("rawPrediction")[1])).first()[0]
+    return FirstReading(" ".join(f"{w:.5f}" for w in fitted.coefficients), least - fitted.intercept - DOUBT)
+
+
 class Classifier(NamedTuple):
-    """``model`` gives each stretch the probabilities of FAMILIES; the calibrated chance of a notice is the logistic of ``base`` + ``slope`` * its log odds."""
+    """``model`` gives each stretch the probabilities of FAMILIES; the calibrated chance of a notice is the logistic of ``base`` + ``slope`` * its log odds.
+
+    It is meant for the stretches that ``first`` finds doubtful.
+    """
 
+    first: FirstReading
     model: PipelineModel
     base: float
     slope: float
@@ -195,11 +228,11 @@ def trained_classifier(docs: DataFrame) -> Classifier:
     rows = text.select(F.lit(0.0).alias("label"), "words").union(inside).union(notices.select("label", "notice"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     # The sample is small and read again in every step of the fit, so one task is quickest.
-    counted = saved(hashing.transform(with_terms(rows)).select("label", "features", (F.pmod(F.xxhash64("words"), F.lit(4)) == 0).alias("held_out")).coalesce(1), "licence-sample")
+    counted = saved(hashing.transform(with_terms(rows)).select("label", "words", "features", (F.pmod(F.xxhash64("words"), F.lit(4)) == 0).alias("held_out")).coalesce(1), "licence-sample")
     fitted = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(counted.where("not held_out"))
     scored = fitted.transform(counted.where("held_out")).select((F.col("label") > 0).cast("double").alias("label"), array_to_vector(F.array(log_odds())).alias("features"))
     scale = LogisticRegression(regParam=0.01).fit(scored)
-    return Classifier(PipelineModel([hashing, fitted]), scale.intercept, float(scale.coefficients[0]))
+    return Classifier(trained_first_reading(counted), PipelineModel([hashing, fitted]), scale.intercept, float(scale.coefficients[0]))
 
 
 def shared_with(family: str) -> Column:
@@ -223,7 +256,8 @@ def license_notices(docs: DataFrame, classifier: Classifier | None = None) -> Da
     classifier = classifier or trained_classifier(docs)
     # The number tells paragraphs apart whose documents share an id.
     numbered = paragraphs_of(docs).withColumn("paragraph_number", F.monotonically_increasing_id())
-    scored = classifier.model.transform(with_terms(stretches_of(numbered)))
+    doubtful = stretches_of(numbered).where(classifier.first.doubtful(F.col("words")))
+    scored = classifier.model.transform(with_terms(doubtful))
     shares = F.array(*(F.struct(F.lit(f).alias("family"), shared_with(f).alias("shared")) for f in NOTICES))
 
     def likely(odds: Column) -> Column:
