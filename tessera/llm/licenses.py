@@ -12,6 +12,7 @@ is none, the notice is unknown.
 
 from __future__ import annotations
 
+from math import isfinite
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -178,12 +179,13 @@ class FirstReading(NamedTuple):
 
 
 def trained_first_reading(sample: DataFrame) -> FirstReading:
-    """Learn from ``sample`` (label, words) to tell notices, whose label is above 0, from text."""
+    """Learn from ``sample`` (label, words) to tell notices, whose label is above 0, from text; without text, all is doubtful."""
     counts = CountVectorizerModel.from_vocabulary([str(b) for b in range(FEATURES)], inputCol="buckets", outputCol="features")
     rows = counts.transform(sample.select((F.col("label") > 0).cast("double").alias("label"), F.transform("words", lambda w: bucket(w).cast("string")).alias("buckets")))
     fitted = LogisticRegression(regParam=0.001, maxIter=20, standardization=False).fit(rows)
     least = fitted.transform(rows.where("label = 1")).agg(F.min(vector_to_array("rawPrediction")[1])).first()[0]
-    return FirstReading(" ".join(f"{w:.5f}" for w in fitted.coefficients), least - fitted.intercept - DOUBT)
+    least = least - fitted.intercept - DOUBT if isfinite(fitted.intercept) else float("-inf")
+    return FirstReading(" ".join(f"{w:.5f}" for w in fitted.coefficients), least)
 
 
 class Classifier(NamedTuple):

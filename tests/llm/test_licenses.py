@@ -71,3 +71,9 @@ def test_similar_families_are_told_apart_and_invented_ones_are_unknown(spark, sf
     }
     docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
     assert sorted((r.doc_id, r.family) for r in license_notices(docs, classifier).collect()) == list(enumerate(want.values()))
+
+
+def test_a_table_of_nothing_but_notices(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
+    assert [(r.doc_id, r.family) for r in license_notices(docs).collect()] == [(1, "mit")]
+    assert license_notices(docs.limit(0)).collect() == []
