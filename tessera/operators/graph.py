@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_fields, unicode_tokens
 from tessera.operators.rows import in_shards, rows_where
-from tessera.session import join_path, new_work_dir
+from tessera.session import join_path, new_work_dir, saved
 from tessera.sources import fs
 
 
@@ -190,6 +190,36 @@ def link_degree_distribution(edges: DataFrame) -> DataFrame:
     return degrees.select(F.inline(F.array(degree("out"), degree("in")))).groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("pages"))
 
 
+def click_depths(edges: DataFrame, start_pages: list[str]) -> DataFrame:
+    """Fewest clicks from any of ``start_pages`` to each page: ``node, depth``, NULL where no path leads.
+
+    Each round follows the links of the pages found last and writes the pages
+    not seen before, until none is left.  So a link is followed once, and a
+    lost executor repeats no finished round.  A start page without any link has
+    no row.
+    """
+    spark = edges.sparkSession
+    links = saved(edges_distinct(edges), "click-links")
+    folder = new_work_dir(spark, "click-depths")
+
+    def pages(depth: int | None = None) -> DataFrame:
+        found = spark.read.schema("node STRING, depth INT").parquet(folder)
+        return found if depth is None else found.where(F.col("depth") == depth)
+
+    def write(found: DataFrame, depth: int) -> None:
+        found.write.parquet(join_path(folder, f"depth={depth}"))
+
+    write(spark.createDataFrame([(page,) for page in set(start_pages)], "node STRING"), 0)
+    depth = 0
+    while not pages(depth).isEmpty():
+        last = pages(depth).select(F.col("node").alias("src"))
+        reached = links.join(last, "src").select(F.col("dst").alias("node")).distinct()
+        write(reached.join(pages(), "node", "left_anti"), depth + 1)
+        depth += 1
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.join(pages(), "node", "left")
+
+
 # --------------------------------------------------------------------------- PageRank
 
 

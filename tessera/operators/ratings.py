@@ -21,6 +21,8 @@ from tessera.operators.rows import rows_where
 RAW_COLUMNS = ["source_file", "userId", "movieId", "rating", "timestamp"]
 # Largest epoch second whose microsecond value still fits a TIMESTAMP.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
+_DAY_SECONDS = 86_400
+_YEAR_10000_SECONDS = 253_402_300_800
 
 
 def ratings_prepare(raw: DataFrame) -> DataFrame:
@@ -171,6 +173,30 @@ def _sparsity(n: Column, users: Column, items: Column) -> list[Column]:
     ]
 
 
+def trending_movies(usable: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC week the ``k`` movies that gained most raters over the week before.
+
+    Input is :func:`usable_ratings` and the prepared catalogue; movies without
+    an entry there are left out.  Output ``week`` (its Monday), ``position,
+    movieId, title, users, rise``: ``users`` counts the movie's distinct raters
+    of the week and ``rise``, at least 1, how many more they are than a week
+    earlier.  Ties go to more users, then to the smaller id.  Ratings dated
+    after the year 9999 are left out.
+    """
+    seconds = F.unix_seconds("rated_at")
+    day = F.floor(seconds / _DAY_SECONDS).cast("int")
+    # Day 0 was a Thursday, three days after its Monday.
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))
+    dated = rows_where(usable, seconds < _YEAR_10000_SECONDS, [monday.alias("week"), F.col("movieId"), F.col("userId")])
+    weekly = dated.distinct().groupBy("week", "movieId").agg(F.count(F.lit(1)).alias("users"))
+    movie = Window.partitionBy("movieId").orderBy("week")
+    before = F.when(F.lag("week").over(movie) == F.date_sub("week", 7), F.lag("users").over(movie))
+    rising = weekly.withColumn("rise", F.col("users") - F.coalesce(before, F.lit(0))).where(F.col("rise") > 0)
+    order = Window.partitionBy("week").orderBy(F.desc("rise"), F.desc("users"), "movieId")
+    listed = rising.join(movies, "movieId").withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return listed.select("week", "position", "movieId", "title", "users", "rise")
+
+
 def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with a catalogued movie, plus its title and genres.
 

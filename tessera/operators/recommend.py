@@ -12,15 +12,18 @@ from __future__ import annotations
 from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tessera.operators.rows import numbered, rows_where
-from tessera.session import ensure_checkpoint_dir, saved
+from tessera.session import ensure_checkpoint_dir, join_path, saved
 
 # Tuning grid: latent ranks and regularisation strengths, 10 iterations each.
 GRID_RANKS = [10, 50, 100, 150]
@@ -35,7 +38,7 @@ NUM_FOLDS = 5
 CHECKPOINT_INTERVAL = 5
 
 
-def key_hash(seed: int, *parts: Column) -> Column:
+def key_hash(seed: int | str, *parts: Column) -> Column:
     """Uniform value in [0, 1): first 8 hex digits of md5('seed:part:...') over 2^32."""
     text = F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
@@ -189,6 +192,54 @@ def with_titles(recs_flat: DataFrame, movies: DataFrame) -> DataFrame:
     return recs_flat.join(movies, "movieId").select("movieId", "userId", "rating", "title", "genres")
 
 
+# --------------------------------------------------------------------------- users the model has not seen
+
+
+@F.pandas_udf(ArrayType(FloatType()))
+def _best_factors(products: pd.Series, targets: pd.Series) -> pd.Series:
+    """The non-negative x that minimises x'Ax / 2 - b'x, for each row's A and b."""
+    b = np.stack(targets)
+    a = np.stack(products).reshape(len(b), b.shape[1], b.shape[1])
+    x = np.zeros_like(b)
+    moved = np.inf
+    # One coordinate after the other takes its best value; as A is positive definite, this ends at the optimum.
+    while moved > 1e-9 * (1 + x.max()):
+        before = x.copy()
+        for i in range(b.shape[1]):
+            x[:, i] = np.maximum(0, x[:, i] + (b[:, i] - (a[:, i] * x).sum(axis=1)) / a[:, i, i])
+        moved = np.abs(x - before).max()
+    return pd.Series(list(x.astype("float32")))
+
+
+def fold_in(model: ALSModel, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
+    """Factors of users from their own ``ratings``, with the model's movie factors as they are: ``id, features``.
+
+    They minimise the error that the fit itself minimises for each user, with
+    ``reg_param`` as in the fit.  Movies that the model lacks don't count, and
+    users without others get no row.  What each user's ratings add to the
+    equations is summed by Spark, so a very active user is no large group.
+    """
+    rank = model.rank
+    f = [F.get("features", F.lit(i)).cast("double") for i in range(rank)]
+    movies = model.itemFactors.withColumnRenamed("id", "movieId")
+    sums = ratings.join(movies, "movieId").groupBy("userId").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.sum(f[i] * f[j]).alias(f"a{i}_{j}") for i in range(rank) for j in range(i, rank)),
+        *(F.sum(f[i] * F.col("rating")).alias(f"b{i}") for i in range(rank)),
+    )
+    penalty = F.col("n") * F.lit(reg_param)
+    products = [F.col(f"a{min(i, j)}_{max(i, j)}") + (penalty if i == j else 0) for i in range(rank) for j in range(rank)]
+    factors = _best_factors(F.array(*products), F.array(*(F.col(f"b{i}") for i in range(rank))))
+    return sums.select(F.col("userId").alias("id"), factors.alias("features"))
+
+
+def model_for_new_users(model: ALSModel, ratings: DataFrame, folder: str, reg_param: float = 0.1) -> ALSModel:
+    """``model`` with the users of ``ratings`` in place of its own, saved in the new ``folder``."""
+    model.save(folder)
+    fold_in(model, ratings, reg_param).write.mode("overwrite").parquet(join_path(folder, "userFactors"))
+    return ALSModel.load(folder)
+
+
 # --------------------------------------------------------------------------- lists of unseen movies
 
 

@@ -67,6 +67,12 @@ def link_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.link_degree_distribution(g.edges_parse(read_link_lines(spark, tables_dir)))
 
 
+def link_click_depth_job(spark: SparkSession, tables_dir: str, start_pages: list[str] | None = None) -> DataFrame:
+    """How many clicks each page is away from ``start_pages``, by default the page ``portal``: ``node, depth``."""
+    edges = g.edges_parse(read_table(spark, tables_dir, "link_lines", ["line"]))
+    return g.click_depths(edges, ["portal"] if start_pages is None else start_pages)
+
+
 def pagerank_strict_trace(
     spark: SparkSession, tables_dir: str, iterations: int = 10, state_dir: str | None = None
 ) -> DataFrame:
@@ -185,6 +191,14 @@ SELECT 'out' AS direction, o AS degree, count(*) AS pages FROM pages GROUP BY o
 UNION ALL SELECT 'in', i, count(*) FROM pages GROUP BY i
 """
 
+CLICK_DEPTH_SQL = f"""
+WITH RECURSIVE d AS ({DISTINCT_EDGES_SQL}),
+found AS (SELECT 'portal' AS node, 0 AS depth
+          UNION SELECT dst, min(depth) + 1 FROM found JOIN d ON src = node
+          WHERE dst NOT IN (SELECT node FROM recurring.found) GROUP BY dst)
+SELECT node, min(depth) AS depth FROM (SELECT src AS node FROM d UNION SELECT dst FROM d) LEFT JOIN found USING (node) GROUP BY node
+"""
+
 ADJACENCY_SQL = f"""
 SELECT src, list(dst ORDER BY dst) AS neighbors, count(*) AS out_degree FROM ({DISTINCT_EDGES_SQL}) GROUP BY src
 """

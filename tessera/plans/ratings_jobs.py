@@ -95,6 +95,11 @@ def ratings_per_item_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable.groupBy("movieId").agg(F.count(F.lit(1)).alias("count"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
 
 
+def trending_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each week the ten movies whose number of raters rose most, with titles, as for a front page."""
+    return r.trending_movies(r.usable_ratings(read_raw(spark, tables_dir)), movie_catalog_prepare(spark, tables_dir))
+
+
 def most_active_user(spark: SparkSession, tables_dir: str) -> int | None:
     """The user id with the most raw rows (ties: smallest id)."""
     counts = ratings_per_user(spark, tables_dir).where(F.col("userId").isNotNull())
@@ -282,3 +287,15 @@ SELECT CAST(row_number() OVER (ORDER BY rating DESC, movieId) AS INTEGER) AS pos
        movieId, userId, rating, title, genres
 FROM mine ORDER BY rating DESC, movieId LIMIT 10
 """
+
+TRENDING_SQL = f"""
+WITH weekly AS (
+  SELECT date_trunc('week', DATE '1970-01-01' + CAST(s // 86400 AS INTEGER))::DATE AS week, m AS movieId, count(DISTINCT u) AS users
+  FROM ({_CHECKED_SQL}) WHERE reason IS NULL AND s < 253402300800 GROUP BY ALL),
+rising AS (
+  SELECT w.week, w.movieId, c.title, w.users, w.users - coalesce(b.users, 0) AS rise
+  FROM weekly w JOIN ({CATALOG_SQL}) c USING (movieId) LEFT JOIN weekly b ON b.movieId = w.movieId AND b.week + 7 = w.week)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY rise DESC, users DESC, movieId) AS INTEGER) AS position,
+       movieId, title, users, rise
+FROM rising WHERE rise > 0 QUALIFY position <= 10
+"""

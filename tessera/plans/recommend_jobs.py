@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ratings as r
 from tessera.operators import recommend as rec
 from tessera.operators.together import rated_together
-from tessera.session import saved
+from tessera.session import join_path, new_work_dir, saved
 from tessera.sources.csv import csv_scan
 from tessera.plans.ratings_jobs import (
     PREPARED_SQL,
@@ -116,6 +116,21 @@ def active_user_picks_job(
     return picks
 
 
+def new_user_picks_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Ten movies for each user who joined after the model was trained, from their own ratings: ``userId, movieId, rating``.
+
+    A hash of the user id picks the fifth of the users who count as new.  The
+    model of the others is saved in ``output/model`` and recommends from there,
+    so later users need no new training; ``output`` is a new work folder by default.
+    """
+    output = output or new_work_dir(spark, "new-users")
+    is_new = rec.key_hash(rec.SPLIT_SEED, F.col("userId")) >= rec.TRAIN_SHARE
+    train = saved(_sides(spark, tables_dir)[0].withColumn("is_new", is_new), "training-rows")
+    rec.als_fit(train.where("not is_new")).save(join_path(output, "model"))
+    model = rec.model_for_new_users(ALSModel.load(join_path(output, "model")), train.where("is_new"), join_path(output, "new-users"))
+    return rec.flatten_recommendations(rec.recommend_top_n(model, 10))
+
+
 class TrainReport(NamedTuple):
     best_rank: int
     best_max_iter: int

@@ -179,3 +179,12 @@ def test_shards_of_a_hub_join_to_its_list(spark, sf001, most):
     for x in sorted(shards, key=lambda x: x["shard"]):
         joined.setdefault(x["src"], []).extend(x["neighbors"])
     assert joined == {x["src"]: x["neighbors"] for x in graph_jobs.adjacency_list(spark, sf001).collect()}
+
+
+def test_click_depths(spark):
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("x", "d"), ("d", "d"), ("a", "b"), ("s", "c"), ("y", "z")]
+    edges = spark.createDataFrame(links, "src STRING, dst STRING")
+    depths = lambda starts: {r.node: r.depth for r in g.click_depths(edges, starts).collect()}
+    assert depths(["a"]) == {"a": 0, "b": 1, "c": 2, "d": 3, "x": None, "s": None, "y": None, "z": None}
+    assert depths(["a", "s", "s", "unlinked"]) == {"a": 0, "s": 0, "b": 1, "c": 1, "d": 2, "x": None, "y": None, "z": None}
+    assert set(depths([]).values()) == {None}
