@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
+import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +92,31 @@ def test_cross_validation_picks_lowest(sides):
     assert (tuned.best_rank, tuned.best_reg_param) == (best["rank"], best["reg_param"])
 
 
+def test_blocks_follow_the_ratings(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        blocks = [rec.als_estimator(spark, n).getNumUserBlocks() for n in (0, 100_000, 10**9)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert blocks == [1, 4, 200]
+
+
+def test_fits_at_once_keep_their_own_local_properties(spark, sides, monkeypatch):
+    kept = []
+
+    def evaluate(self, predictions):
+        mine = str(threading.get_ident())
+        spark.sparkContext.setLocalProperty("tuning.thread", mine)
+        time.sleep(0.2)
+        kept.append(spark.sparkContext.getLocalProperty("tuning.thread") == mine)
+        return 1.0
+
+    monkeypatch.setattr(rec.ALS, "fit", lambda self, rows, params: SimpleNamespace(transform=lambda held: held))
+    monkeypatch.setattr(rec.RegressionEvaluator, "evaluate", evaluate)
+    rec.cross_validate(sides[0], ranks=[2, 4], reg_params=[0.05, 0.2], folds=2, parallelism=4)
+    assert kept == [True] * 8
+
+
 def test_tuned_jobs_follow_their_laws(spark, sf001, monkeypatch):
     from tessera.plans import recommend_jobs as rj
     from tessera.plans.ratings_jobs import most_active_user, movie_catalog_prepare
