@@ -95,10 +95,10 @@ def test_cross_validation_picks_lowest(sides):
 def test_blocks_follow_the_ratings(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        blocks = [rec.als_estimator(spark, n).getNumUserBlocks() for n in (0, 100_000, 10**9)]
+        blocks = [rec.als_estimator(spark, ratings=n).getNumUserBlocks() for n in (0, 100_000, 10**9, None)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert blocks == [1, 4, 200]
+    assert blocks == [1, 4, 200, 200]
 
 
 def test_fits_at_once_keep_their_own_local_properties(spark, sides, monkeypatch):
