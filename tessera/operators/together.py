@@ -1,22 +1,79 @@
 """Movies that share the most raters, without writing out every pair of movies that a user has rated.
 
-Two movies share at most as many raters as the rarer one has.  So partners are
-tried in falling number of raters, a range at a time, and a pair is counted only
-if it could still enter the movie's list as it stands.  Popular movies fill
-their lists from the first ranges and are done, and a very active user's rare
-movies meet only the few partners that could matter.
+Movies are dealt into blocks, and each two blocks meet in one task with all of
+their ratings.  So a task knows the full number of raters that its movies share,
+and only each movie's best partners leave it.  A very active user's movies are
+spread over all blocks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.recommend import usable_for_training
 from tessera.session import saved
 
-#: The rarest partner of a range has about this share of the raters of the commonest one.
-RANGE = 4
+#: The least number of blocks, and about the most ratings in one.
+BLOCKS, RATINGS = 6, 4_000_000
+#: Ratings travel in packs of about this many.
+PACK = 10_000
+#: About so many pairs of movies are counted at a time.
+AT_A_TIME = 4_000_000
+
+
+def _ratings(packs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The packed users and movies, by user."""
+    both = np.sort(np.concatenate(packs.to_list()))
+    movies = both.astype("int32")
+    return (both - movies) >> 32, movies
+
+
+def _shared(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``cells`` below ``size`` in order, and how often each occurs."""
+    if size > 8 * len(cells):
+        return np.unique(cells, return_counts=True)
+    counts = np.bincount(cells, minlength=size)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def _partners(mine: pd.DataFrame, theirs: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """For each movie of one block the ``k`` of the other that share the most raters with it."""
+    user, movie = _ratings(mine["ratings"])
+    their_user, other = _ratings(theirs["ratings"])
+    others, column = np.unique(other, return_inverse=True)
+    users, start, length = np.unique(their_user, return_index=True, return_counts=True)
+    at = np.minimum(np.searchsorted(users, user), len(users) - 1)
+    rows = np.flatnonzero(users[at] == user)
+    rows = rows[np.argsort(movie[rows], kind="stable")]
+    movies, first, raters = np.unique(movie[rows], return_index=True, return_counts=True)
+    start, length = start[at[rows]], length[at[rows]]
+    # A movie meets each rating of the other block once at most, so one movie alone is never too much.
+    pairs = np.concatenate([[0], np.cumsum(length)])
+    ends = np.append(first, len(rows))
+    width, levels = len(others), int(raters.max(initial=0)) + 1
+    most = max(1, 2**62 // (width * levels))
+    a = 0
+    while a < len(movies):
+        b = max(a + 1, min(a + most, int(np.searchsorted(pairs[ends], pairs[ends[a]] + AT_A_TIME, "right")) - 1))
+        own, n = slice(ends[a], ends[b]), length[ends[a] : ends[b]]
+        listed = column[np.repeat(start[own] - (pairs[own] - pairs[ends[a]]), n) + np.arange(n.sum())]
+        cells, shared = _shared(np.repeat(np.repeat(np.arange(b - a) * width, raters[a:b]), n) + listed, (b - a) * width)
+        row, partner = np.divmod(cells, width)
+        different = movies[a + row] != others[partner]
+        # By movie, then from the most shared raters down, then by the partner's id.
+        ranked = np.sort(((row * levels + levels - 1 - shared) * width + partner)[different])
+        row = ranked // (levels * width)
+        best = np.arange(len(row)) - np.searchsorted(row, np.arange(b - a))[row] < k
+        row, rank = row[best], ranked[best]
+        yield pd.DataFrame({"movieId": movies[a + row], "other_movieId": others[rank % width], "users": levels - 1 - rank // width % levels})
+        a = b
 
 
 def rated_together(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -27,21 +84,20 @@ def rated_together(ratings: DataFrame, k: int = 10) -> DataFrame:
     rating not at all.
     """
     pairs = saved(usable_for_training(ratings).select("userId", "movieId").distinct(), "rated-pairs")
-    raters = saved(pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters")), "movie-raters")
-    rated = saved(pairs.join(raters, "movieId"), "rated-movies")
-    best = rated.sparkSession.createDataFrame([], "movieId INT, position INT, other_movieId INT, users BIGINT")
-    most = raters.agg(F.max("raters")).first()[0] or 0
-    while most > 0:
-        least = most // RANGE
-        partners = rated.where(F.col("raters").between(least + 1, most)).select("userId", F.col("movieId").alias("other_movieId"), F.col("raters").alias("other_raters"))
-        full = best.where(F.col("position") == k).select("movieId", F.col("users").alias("to_beat"), F.col("other_movieId").alias("last"))
-        mine = rated.join(full, "movieId", "left").where(F.least("raters", F.lit(most)) >= F.coalesce("to_beat", F.lit(0)))
-        possible = F.least("raters", "other_raters")
-        enters = F.col("to_beat").isNull() | (possible > F.col("to_beat")) | ((possible == F.col("to_beat")) & (F.col("other_movieId") < F.col("last")))
-        met = mine.join(partners, "userId").where((F.col("movieId") != F.col("other_movieId")) & enters)
-        found = met.groupBy("movieId", "other_movieId").agg(F.count(F.lit(1)).alias("users"))
-        order = Window.partitionBy("movieId").orderBy(F.desc("users"), "other_movieId")
-        listed = best.drop("position").unionByName(found).withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-        best = saved(listed.select("movieId", "position", "other_movieId", "users"), "rated-together")
-        most = least
-    return best
+    count = pairs.count()
+    blocks = max(BLOCKS, math.ceil(count / RATINGS))
+    block, pack = F.pmod(F.xxhash64("movieId"), F.lit(blocks)), F.pmod(F.xxhash64("userId", "movieId"), F.lit(count // blocks // PACK + 1))
+    both = F.col("userId").cast("long") * 2**32 + F.col("movieId")
+    packs = saved(pairs.groupBy(block.cast("int").alias("block"), pack.alias("pack")).agg(F.collect_list(both).alias("ratings")), "rating-packs")
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    mine = packs.select("block", each.alias("other"), "ratings").groupBy("block", "other")
+    theirs = packs.select(each.alias("block"), F.col("block").alias("other"), "ratings").groupBy("block", "other")
+
+    def meet(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = list(_partners(some, others, k)) if len(some) and len(others) else []
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"movieId": [], "other_movieId": [], "users": []})
+
+    found = mine.cogroup(theirs).applyInPandas(meet, "movieId INT, other_movieId INT, users BIGINT")
+    order = Window.partitionBy("movieId").orderBy(F.desc("users"), "other_movieId")
+    listed = found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return listed.select("movieId", "position", "other_movieId", "users")
