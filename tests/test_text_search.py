@@ -7,8 +7,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tessera.operators import text_search
 from tessera.operators.text_index import DOC_FILES_SCHEMA, latest_files
 from tessera.operators.text_search import search_documents
 
@@ -51,6 +54,25 @@ def test_equals_scoring_everything(spark):
     assert sum(found[key][0] != d for key, (d, _) in want.items()) == 0
 
 
+def test_searches_meet_documents_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "SEARCHES", 5)
+    monkeypatch.setattr(text_search, "WEIGHTS", 100)
+    rng = random.Random(8)
+    documents = {d: " ".join(f"w{int(30 * rng.random() ** 2)}" for _ in range(rng.choice([2, 9]))) for d in range(90)}
+    searches = sorted({" ".join(f"w{rng.randrange(35)}" for _ in range(3)) for _ in range(17)})
+    want = _plain_search(documents, searches, 4)
+    found = _search(spark, documents, searches, 4)
+    assert {key: d for key, (d, _) in found.items()} == {key: d for key, (d, _) in want.items()}
+    assert [found[key][1] for key in want] == pytest.approx([score for _, score in want.values()], abs=2e-6)
+
+
+def test_no_more_than_the_best_leave_a_block():
+    copies = pd.DataFrame({"term": [1] * 500 + [2], "doc_id": [*range(500, 0, -1), 7], "weight": [0.5] * 501})
+    searches = pd.DataFrame({"id": [10, 11, 12], "terms": [np.array([1, 2]), np.array([1]), np.array([3])]})
+    found = text_search._best(searches, copies, 3)
+    assert list(found.itertuples(index=False, name=None)) == [(10, 7, 1.0), (10, 1, 0.5), (10, 2, 0.5), (11, 1, 0.5), (11, 2, 0.5), (11, 3, 0.5)]
+
+
 def test_order_repeats_and_odd_searches(spark):
     documents = {1: "red fox", 2: "red red hen", 3: "blue hen"}
     found = _search(spark, documents, ["red hen", "hen red red", "", "green", None, "red hen"], 10)
