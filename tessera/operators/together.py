movies_rated_together: let two blocks of movies meet once for both

Symptom: listing movies with shared raters wrote and read 135 MB of shuffle for 14 MB of ratings.
Evidence: 106 MB of it went to the tasks where blocks of movies meet; each two blocks met twice, once to list partners for either block, though the shared raters are the same.
Fix: two blocks meet once, and the counts of that task serve both of them.
Effect: at 1 GB of input CPU 608 -> 503 s, shuffle 1.68 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 4457 -> 3109 s, shuffle 37.36 -> 20.36 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 85 -> 82 s, peak JVM execution memory of a task 806 -> 671 MB; with hot keys, at 1 GB of input CPU 1735 -> 1617 s, shuffle 1.17 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 92 -> 120 s, peak JVM execution memory of a task 118 -> 134 MB.

@@ -1,7 +1,7 @@
 """Movies that share the most raters, without writing out every pair of movies that a user has rated.
 
-Movies are dealt into blocks, and each two blocks meet in one task with all of
-their ratings.  So a task knows the full number of raters that its movies share,
+Movies are dealt into blocks, and each two blocks meet once, in one task with all
+of their ratings.  So a task knows the full number of raters that its movies share,
 and only each movie's best partners leave it.  A very active user's movies are
 spread over all blocks.
 """
@@ -31,7 +31,7 @@ def _ratings(packs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The packed users and movies, by user."""
     both = np.sort(np.concatenate(packs.to_list()))
     movies = both.astype("int32")
-    return (both - movies) >> 32, movies
+    return ((both - movies) >> 32).astype("int32"), movies
 
 
 def _shared(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +43,22 @@ def _shared(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found, counts[found]
 
 
-def _partners(mine: pd.DataFrame, theirs: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """For each movie of one block the ``k`` of the other that share the most raters with it."""
+def _best(movies: np.ndarray, others: np.ndarray, row: np.ndarray, column: np.ndarray, shared: np.ndarray, levels: int, k: int) -> pd.DataFrame:
+    """For each of ``movies`` the ``k`` of ``others`` with the most ``shared`` raters, which are fewer than ``levels``."""
+    width = len(others)
+    # By movie, then from the most shared raters down, then by the partner's id.
+    ranked = np.sort((row * levels + levels - 1 - shared) * width + column)
+    row = ranked // (levels * width)
+    best = np.arange(len(row)) - np.searchsorted(row, np.arange(len(movies)))[row] < k
+    row, rank = row[best], ranked[best]
+    return pd.DataFrame({"movieId": movies[row], "other_movieId": others[rank % width], "users": levels - 1 - rank // width % levels})
+
+
+def _partners(mine: pd.DataFrame, theirs: pd.DataFrame, k: int, both: bool = False) -> Iterator[pd.DataFrame]:
+    """For each movie of one block the ``k`` of the other that share the most raters with it.
+
+    With ``both``, the movies of the other block get theirs too, from the same counts.
+    """
     user, movie = _ratings(mine["ratings"])
     their_user, other = _ratings(theirs["ratings"])
     others, column = np.unique(other, return_inverse=True)
@@ -59,7 +73,7 @@ def _partners(mine: pd.DataFrame, theirs: pd.DataFrame, k: int) -> Iterator[pd.D
     ends = np.append(first, len(rows))
     width, levels = len(others), int(raters.max(initial=0)) + 1
     most = max(1, 2**62 // (width * levels))
-    a = 0
+    a, back = 0, pd.DataFrame({"movieId": others[:0], "other_movieId": movies[:0], "users": length[:0]})
     while a < len(movies):
         b = max(a + 1, min(a + most, int(np.searchsorted(pairs[ends], pairs[ends[a]] + AT_A_TIME, "right")) - 1))
         own, n = slice(ends[a], ends[b]), length[ends[a] : ends[b]]
@@ -67,13 +81,14 @@ def _partners(mine: pd.DataFrame, theirs: pd.DataFrame, k: int) -> Iterator[pd.D
         cells, shared = _shared(np.repeat(np.repeat(np.arange(b - a) * width, raters[a:b]), n) + listed, (b - a) * width)
         row, partner = np.divmod(cells, width)
         different = movies[a + row] != others[partner]
-        # By movie, then from the most shared raters down, then by the partner's id.
-        ranked = np.sort(((row * levels + levels - 1 - shared) * width + partner)[different])
-        row = ranked // (levels * width)
-        best = np.arange(len(row)) - np.searchsorted(row, np.arange(b - a))[row] < k
-        row, rank = row[best], ranked[best]
-        yield pd.DataFrame({"movieId": movies[a + row], "other_movieId": others[rank % width], "users": levels - 1 - rank // width % levels})
+        row, partner, shared = row[different], partner[different], shared[different]
+        yield _best(movies[a:b], others, row, partner, shared, levels, k)
+        if both:
+            back = pd.concat([back, _best(others, movies[a:b], partner, row, shared, levels, k)])
+            back = back.sort_values(["movieId", "users", "other_movieId"], ascending=[True, False, True]).groupby("movieId").head(k)
         a = b
+    if both:
+        yield back
 
 
 def rated_together(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -89,15 +104,18 @@ def rated_together(ratings: DataFrame, k: int = 10) -> DataFrame:
     block, pack = F.pmod(F.xxhash64("movieId"), F.lit(blocks)), F.pmod(F.xxhash64("userId", "movieId"), F.lit(count // blocks // PACK + 1))
     both = F.col("userId").cast("long") * 2**32 + F.col("movieId")
     packs = saved(pairs.groupBy(block.cast("int").alias("block"), pack.alias("pack")).agg(F.collect_list(both).alias("ratings")), "rating-packs")
-    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    mine = packs.select("block", each.alias("other"), "ratings").groupBy("block", "other")
-    theirs = packs.select(each.alias("block"), F.col("block").alias("other"), "ratings").groupBy("block", "other")
-
-    def meet(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = list(_partners(some, others, k)) if len(some) and len(others) else []
+    # The lower block of two comes from the first side and the higher one from the second; a block meets itself alone.
+    later, earlier = F.sequence(F.col("block"), F.lit(blocks - 1)), F.sequence(F.lit(0), F.col("block") - 1)
+    first = packs.select("block", F.explode(later).alias("other"), "ratings").groupBy("block", "other")
+    second = packs.where("block > 0").select(F.explode(earlier).alias("block"), F.col("block").alias("other"), "ratings").groupBy("block", "other")
+
+    def meet(pair: tuple, some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        alone = pair[0] == pair[1]
+        others = some if alone else others
+        found = list(_partners(some, others, k, both=not alone)) if len(some) and len(others) else []
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"movieId": [], "other_movieId": [], "users": []})
 
-    found = mine.cogroup(theirs).applyInPandas(meet, "movieId INT, other_movieId INT, users BIGINT")
+    found = first.cogroup(second).applyInPandas(meet, "movieId INT, other_movieId INT, users BIGINT")
     order = Window.partitionBy("movieId").orderBy(F.desc("users"), "other_movieId")
     listed = found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     return listed.select("movieId", "position", "other_movieId", "users")
